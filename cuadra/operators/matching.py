@@ -18,10 +18,10 @@ classify; only the counts are shuffled by key.  Reversals are only counted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cuadra.operators.normalize import CHUNK
-from cuadra.operators.ranking import PAYLOAD_ORDER, _null_safe_join, chunk_offsets, payload_order
+from cuadra.operators.ranking import PAYLOAD_ORDER, null_safe_key, payload_order
 from cuadra.schemas import DATE
 
 KEY = (DATE, "id", "amount")
@@ -30,13 +30,6 @@ PRIMARY, COUNTERPART, REVERSAL = "P", "C", "R"
 CANCELLED, MATCHED, PRIMARY_ONLY, COUNTERPART_ONLY = "cancelled", "matched", "primary_only", "counterpart_only"
 
 
-def side_counts(rows: DataFrame, side: str, by_chunk: bool = True) -> DataFrame:
-    """Rows per (key, chunk) of one side, a partial aggregate."""
-    cols = [*KEY, CHUNK] if by_chunk else list(KEY)
-    counts = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).withColumn("side", F.lit(side))
-    return counts if by_chunk else counts.withColumn(CHUNK, F.lit(0))
-
-
 def classify(primary: DataFrame, counterpart: DataFrame, reversals: DataFrame | None = None,
              renumber_after_reversal: bool = False) -> DataFrame:
     """Rank both sides, net reversals and decide each row's outcome.
@@ -45,25 +38,37 @@ def classify(primary: DataFrame, counterpart: DataFrame, reversals: DataFrame |
     and counterpart row with `side` ('P' or 'C'), `rn`, `match_rank` (the rank
     its partner would carry), the key counts `n`, `r`, `m` and `outcome`
     ('cancelled', 'matched', 'primary_only' or 'counterpart_only').
+
+    Only the rows themselves are shuffled in full, once, by (side, key, chunk)
+    for the local numbering; piece counts and offsets are small tables that
+    join back on exactly those columns.
     """
     rows = (primary.withColumn("side", F.lit(PRIMARY))
             .unionByName(counterpart.withColumn("side", F.lit(COUNTERPART)), allowMissingColumns=True))
-    counts = side_counts(primary, PRIMARY).unionByName(side_counts(counterpart, COUNTERPART))
+    key_exprs, key = null_safe_key(rows, KEY)
+    rows = rows.select("*", *key_exprs)
+    counts = rows.groupBy("side", *key, CHUNK).agg(F.count(F.lit(1)).alias("_n"))
     if reversals is not None:
-        counts = counts.unionByName(side_counts(reversals, REVERSAL, by_chunk=False))
-
-    per_key = Window.partitionBy(*KEY)
-    offsets = chunk_offsets(counts, ["side", *KEY]).select(
-        "side", *KEY, CHUNK, "_offset",
-        F.sum(F.when(F.col("side") == PRIMARY, F.col("_n")).otherwise(0)).over(per_key).alias("n"),
-        F.sum(F.when(F.col("side") == REVERSAL, F.col("_n")).otherwise(0)).over(per_key).alias("r"),
-        F.sum(F.when(F.col("side") == COUNTERPART, F.col("_n")).otherwise(0)).over(per_key).alias("m"),
+        rev_exprs, _ = null_safe_key(reversals, KEY)
+        counts = counts.unionByName(
+            reversals.select(*rev_exprs).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+            .select(F.lit(REVERSAL).alias("side"), *key, F.lit(0).alias(CHUNK), "_n"))
+
+    per_key = Window.partitionBy(*key)
+    per_side = Window.partitionBy(*key, "side").orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+
+    def side_total(side: str):
+        return F.sum(F.when(F.col("side") == side, F.col("_n")).otherwise(0)).over(per_key)
+
+    offsets = counts.select(
+        "side", *key, CHUNK, F.coalesce(F.sum("_n").over(per_side), F.lit(0)).alias("_offset"),
+        side_total(PRIMARY).alias("n"), side_total(REVERSAL).alias("r"), side_total(COUNTERPART).alias("m"),
     ).where(F.col("side") != REVERSAL)
 
     order = payload_order([c for c in PAYLOAD_ORDER if c in rows.columns])
-    local = rows.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("side", *KEY, CHUNK).orderBy(*order)))
-    ranked = _null_safe_join(local, offsets, ["side", *KEY, CHUNK])
+    local = rows.select(
+        "*", F.row_number().over(Window.partitionBy("side", *key, CHUNK).orderBy(*order)).alias("_local"))
+    ranked = local.join(offsets, ["side", *key, CHUNK])
 
     rn = (F.col("_offset") + F.col("_local")).cast("int")
     n, r, m = F.col("n"), F.col("r"), F.col("m")
@@ -72,18 +77,16 @@ def classify(primary: DataFrame, counterpart: DataFrame, reversals: DataFrame |
     is_p = F.col("side") == PRIMARY
     outcome = (
         F.when(is_p & ~keyed, F.lit(PRIMARY_ONLY))
-        .when(is_p & (F.col("rn") <= r), F.lit(CANCELLED))
-        .when(is_p & (F.col("rn") <= m + shift), F.lit(MATCHED))
+        .when(is_p & (rn <= r), F.lit(CANCELLED))
+        .when(is_p & (rn <= m + shift), F.lit(MATCHED))
         .when(is_p, F.lit(PRIMARY_ONLY))
-        .when(keyed & (F.col("rn") + shift > r) & (F.col("rn") + shift <= n), F.lit(MATCHED))
+        .when(keyed & (rn + shift > r) & (rn + shift <= n), F.lit(MATCHED))
         .otherwise(F.lit(COUNTERPART_ONLY))
     )
-    return (
-        ranked.withColumn("rn", rn)
-        .withColumn("outcome", outcome)
-        .withColumn("match_rank", F.when(is_p, F.col("rn") - shift).otherwise(F.col("rn")).cast("int"))
-        .drop("_offset", "_local")
-    )
+    payload = [c for c in rows.columns if c not in key and c != "side"]
+    return ranked.select(
+        "side", *payload, rn.alias("rn"), F.when(is_p, rn - shift).otherwise(rn).cast("int").alias("match_rank"),
+        n.alias("n"), r.alias("r"), m.alias("m"), outcome.alias("outcome"))
 
 
 def survivors(classified: DataFrame) -> DataFrame:
@@ -104,16 +107,14 @@ def counterpart_only(classified: DataFrame) -> DataFrame:
     return classified.where((F.col("side") == COUNTERPART) & (F.col("outcome") == COUNTERPART_ONLY))
 
 
-def pair_rows(classified: DataFrame, counterpart_columns: list[str]) -> DataFrame:
-    """Matched primary rows joined to their counterpart's columns (as `c_<name>`).
+def pair_key() -> list[Column]:
+    """Grouping key that puts each matched primary row with its counterpart.
 
-    Both sides are unique on (date, id, amount, match_rank), so the join is one
-    to one and its keys spread evenly however skewed the ids are.
+    Matched rows of both sides group on (date, id, amount, pair rank); every
+    other row forms a group of its own.  Groups hold at most two rows, so the
+    grouping spreads evenly however skewed the ids are.
     """
-    p = matched_pairs(classified)
-    c = classified.where((F.col("side") == COUNTERPART) & (F.col("outcome") == MATCHED)).select(
-        *[F.col(k).alias(f"_c_{k}") for k in (*KEY, "match_rank")],
-        *[F.col(col).alias(f"c_{col}") for col in counterpart_columns],
-    )
-    cond = [F.col(k) == F.col(f"_c_{k}") for k in (*KEY, "match_rank")]
-    return p.join(c, cond, "inner").drop(*[f"_c_{k}" for k in (*KEY, "match_rank")])
+    matched = F.col("outcome") == MATCHED
+    return [F.col(DATE), F.col("id"), F.col("amount"),
+            F.when(matched, F.lit("M")).otherwise(F.col("side")).alias("_pair_side"),
+            F.when(matched, F.col("match_rank")).otherwise(F.col("rn")).alias("_pair_rank")]

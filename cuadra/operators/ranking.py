@@ -12,6 +12,11 @@ therefore computed in two levels:
    window over the small count table turns them into each piece's offset;
 4. rank = offset + local number, joined back on `(key, chunk)`.
 
+Key parts that may be NULL are replaced by a value and a NULL flag, so NULL
+parts group together (as SQL windows do) and the join back is a plain
+equi-join on exactly the columns the rows are already partitioned by: the
+large side is shuffled once, for step 2, and never again.
+
 The local order uses every payload column, so rows that tie are identical
 and a recomputed task assigns the same output rows to the same ranks.
 """
@@ -35,19 +40,24 @@ def payload_order(columns: Sequence[str] = PAYLOAD_ORDER) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in columns]
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in keys],
-                           *[c for c in right.columns if c not in keys])
-    cond = [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in keys]
-    return left.join(renamed, cond, "inner").drop(*[f"_r_{c}" for c in keys])
-
+def null_safe_key(df: DataFrame, columns: Sequence[str]) -> tuple[list[Column], list[str]]:
+    """Projections and names of NULL-free surrogates for grouping columns.
 
-def chunk_offsets(counts: DataFrame, group_cols: Sequence[str], chunk: str = CHUNK,
-                  count_col: str = "_n") -> DataFrame:
-    """Offset of each (group, chunk) piece: rows in earlier chunks of the group."""
-    before = (Window.partitionBy(*group_cols).orderBy(chunk)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    return counts.withColumn("_offset", F.coalesce(F.sum(count_col).over(before), F.lit(0)))
+    Each column becomes (value with NULL replaced, is-NULL flag), whatever its
+    declared nullability, so every input produces the same surrogate columns.
+    """
+    exprs, names = [], []
+    types = dict(df.dtypes)
+    for c in columns:
+        if types[c] == "string":
+            filler = F.lit("")
+        elif types[c] in ("date", "timestamp"):
+            filler = F.lit("1970-01-01").cast(types[c])
+        else:
+            filler = F.lit(0).cast(types[c])
+        exprs += [F.coalesce(F.col(c), filler).alias(f"_k_{c}"), F.col(c).isNull().alias(f"_n_{c}")]
+        names += [f"_k_{c}", f"_n_{c}"]
+    return exprs, names
 
 
 def occurrence_rank(rows: DataFrame, group_cols: Sequence[str], order: Sequence[Column] | None = None,
@@ -59,12 +69,16 @@ def occurrence_rank(rows: DataFrame, group_cols: Sequence[str], order: Sequence[
     """
     order = list(order) if order is not None else payload_order(
         [c for c in PAYLOAD_ORDER if c in rows.columns])
-    counts = rows.groupBy(*group_cols, chunk).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = chunk_offsets(counts, group_cols, chunk)
-    if size_col:
-        offsets = offsets.withColumn(size_col, F.sum("_n").over(Window.partitionBy(*group_cols)))
-    offsets = offsets.drop("_n")
-    local = rows.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*group_cols, chunk).orderBy(*order)))
-    ranked = _null_safe_join(local, offsets, [*group_cols, chunk])
-    return ranked.withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int")).drop("_offset", "_local")
+    key_exprs, key = null_safe_key(rows, group_cols)
+    keyed = rows.select("*", *key_exprs)
+    counts = keyed.groupBy(*key, chunk).agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*key)
+    before = group.orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        *key, chunk, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        *([F.sum("_n").over(group).alias(size_col)] if size_col else []))
+    local = keyed.select("*", F.row_number().over(Window.partitionBy(*key, chunk).orderBy(*order)).alias("_local"))
+    ranked = local.join(offsets, [*key, chunk])
+    return ranked.select(
+        *rows.columns, (F.col("_offset") + F.col("_local")).cast("int").alias(rank_col),
+        *([F.col(size_col)] if size_col else []))

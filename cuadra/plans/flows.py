@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, functions as F
 
 from cuadra.operators import scope as S
-from cuadra.operators.matching import COUNTERPART, COUNTERPART_ONLY, MATCHED, PRIMARY, PRIMARY_ONLY, classify, pair_rows
+from cuadra.operators.matching import COUNTERPART, COUNTERPART_ONLY, MATCHED, PRIMARY, PRIMARY_ONLY, classify, pair_key
 from cuadra.operators.normalize import NORMALIZERS, with_chunk
 from cuadra.operators.senders import SenderList
 from cuadra.operators.summary import stage_plan, stage_totals, summarize
@@ -149,17 +150,24 @@ OUTGOING_EFT = FlowSpec(
 FLOWS = {f.name: f for f in (INCOMING_EFT, INCOMING_PAYMENTS, INTERNAL_PAYMENTS, OUTGOING_EFT)}
 
 
-@dataclass
 class FlowResult:
-    """The plans of one reconciliation: classified rows, detail and summary."""
+    """The plans of one reconciliation: classified rows, then detail and summary on demand."""
 
-    spec: FlowSpec
-    primary: DataFrame
-    reversals: DataFrame | None
-    counterpart: DataFrame
-    classified: DataFrame
-    detail: DataFrame
-    summary: DataFrame
+    def __init__(self, spec: FlowSpec, primary: DataFrame, reversals: DataFrame | None,
+                 counterpart: DataFrame, classified: DataFrame):
+        self.spec = spec
+        self.primary = primary
+        self.reversals = reversals
+        self.counterpart = counterpart
+        self.classified = classified
+
+    @cached_property
+    def detail(self) -> DataFrame:
+        return _detail(self.spec, self.classified)
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        return summarize(stage_totals(self.classified, self.reversals), self.spec.name, self.spec.stages)
 
 
 def restrict_dates(tables: Mapping[str, DataFrame], start=None, end=None) -> dict[str, DataFrame]:
@@ -183,25 +191,30 @@ def flow_sides(spec: FlowSpec, tables: Mapping[str, DataFrame], senders: SenderL
 
 
 def _detail(spec: FlowSpec, classified: DataFrame) -> DataFrame:
-    c_cols = sorted({c for c, src in spec.matched_columns.items() if src == COUNTERPART})
+    """Detail rows: one per pair, per unpaired survivor and per unpaired counterpart."""
     outcome, side = F.col("outcome"), F.col("side")
-    base = classified.where(
+    rows = classified.where(
         ((side == PRIMARY) & outcome.isin(MATCHED, PRIMARY_ONLY))
-        | ((side == COUNTERPART) & (outcome == COUNTERPART_ONLY)))
-    if c_cols:
-        paired = pair_rows(classified, c_cols)
-        others = base.where(~((side == PRIMARY) & (outcome == MATCHED)))
-        for c in c_cols:
-            others = others.withColumn(f"c_{c}", F.lit(None).cast("string"))
-        base = paired.unionByName(others)
+        | ((side == COUNTERPART) & outcome.isin(MATCHED, COUNTERPART_ONLY)))
+    own = ("id", "amount", "transaction_date", "transaction_time", DATE)
+    needs_counterpart = any(src == COUNTERPART for src in spec.matched_columns.values())
+    if needs_counterpart:
+        # Pair each matched primary row with its counterpart in one grouping.
+        def from_side(col: str, s: str):
+            return F.max(F.when(side == s, F.col(col))).alias(f"{s}_{col}")
+        payload = [from_side(c, s) for c in PAYLOAD for s in (PRIMARY, COUNTERPART)]
+        rows = rows.groupBy(*pair_key()).agg(
+            *[F.first(F.when((side == PRIMARY) | (outcome != MATCHED), F.col(c)), ignorenulls=True).alias(c)
+              for c in ("transaction_date", "transaction_time")],
+            F.max("outcome").alias("outcome"), *payload)
+    else:
+        rows = rows.where(~((side == COUNTERPART) & (outcome == MATCHED)))
 
     def pick(col: str) -> Column:
-        def source(src):
+        def source(src: str | None) -> Column:
             if src is None:
                 return F.lit(None).cast("string")
-            if src == COUNTERPART and col in c_cols:
-                return F.col(f"c_{col}")
-            return F.col(col)
+            return F.col(f"{src}_{col}") if needs_counterpart else F.col(col)
         return (
             F.when(outcome == MATCHED, source(spec.matched_columns.get(col)))
             .when(outcome == PRIMARY_ONLY, source(spec.primary_only_columns.get(col)))
@@ -214,8 +227,8 @@ def _detail(spec: FlowSpec, classified: DataFrame) -> DataFrame:
         .when(outcome == PRIMARY_ONLY, F.lit(spec.primary_only_label))
         .otherwise(F.lit(spec.counterpart_only_label))
     )
-    return base.select(
-        "id", "amount", *[pick(c) for c in PAYLOAD], "transaction_date", "transaction_time", DATE,
+    return rows.select(
+        *[F.col(c) for c in own[:2]], *[pick(c) for c in PAYLOAD], *[F.col(c) for c in own[2:]],
         status.alias("status"), F.lit(spec.name).alias(FLOW),
     ).select(*DETAIL_COLUMNS)
 
@@ -232,6 +245,4 @@ def reconcile(spec: FlowSpec, tables: Mapping[str, DataFrame], start=None, end=N
     dated = restrict_dates(tables, start, end)
     primary, reversals, counterpart = flow_sides(spec, dated, senders)
     classified = classify(primary, counterpart, reversals, spec.renumber_after_reversal)
-    detail = _detail(spec, classified)
-    summary = summarize(stage_totals(classified, reversals), spec.name, spec.stages)
-    return FlowResult(spec, primary, reversals, counterpart, classified, detail, summary)
+    return FlowResult(spec, primary, reversals, counterpart, classified)
