@@ -42,6 +42,10 @@ def classify(primary: DataFrame, counterpart: DataFrame, reversals: DataFrame |
     Only the rows themselves are shuffled in full, once, by (side, key, chunk)
     for the local numbering; piece counts and offsets are small tables that
     join back on exactly those columns.
+
+    The sides must be read from files (staged tables, or a checkpoint): the
+    chunk is the input split a row was read from, which both branches of the
+    plan, and any recomputed task, then see alike.
     """
     rows = (primary.withColumn("side", F.lit(PRIMARY))
             .unionByName(counterpart.withColumn("side", F.lit(COUNTERPART)), allowMissingColumns=True))

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from cuadra.functions import amount_is_malformed, report_label, try_amount
 from cuadra.operators import scope as S
 from cuadra.operators.matching import KEY
-from cuadra.operators.normalize import with_chunk
 from cuadra.operators.ranking import occurrence_rank
 from cuadra.operators.senders import SenderList
 from cuadra.plans.flows import FLOWS, FlowResult, flow_sides, reconcile
@@ -230,18 +229,27 @@ def cross_date_late_matches(detail: DataFrame, max_days: int = 3) -> DataFrame:
     """Unmatched rows whose counterpart landed 1 to `max_days` business days away.
 
     Within each (flow, id, amount) the k-th primary-only row by date pairs with
-    the k-th counterpart-only row; ranks come from the two-level ranking.
+    the k-th counterpart-only row.  Rows are first counted per date (a partial
+    aggregate, so a hot id costs one row per date), each date then covers a
+    range of positions on its side, and a pair exists for every position two
+    overlapping ranges share.
     """
-    u = with_chunk(unmatched(detail).where(F.col("id").isNotNull() & F.col("amount").isNotNull())
-                   .select(FLOW, "unmatched_side", "id", "amount", DATE))
-    ranked = occurrence_rank(u, [FLOW, "unmatched_side", "id", "amount"], order=[F.col(DATE).asc()], size_col=None)
-    p = ranked.where(F.col("unmatched_side") == "P").select(FLOW, "id", "amount", "rn", F.col(DATE).alias("primary_date"))
-    c = ranked.where(F.col("unmatched_side") == "C").select(FLOW, "id", "amount", "rn",
-                                                          F.col(DATE).alias("counterpart_date"))
+    u = unmatched(detail).where(F.col("id").isNotNull() & F.col("amount").isNotNull())
+    per_date = u.groupBy(FLOW, "unmatched_side", "id", "amount", DATE).agg(F.count(F.lit(1)).alias("_n"))
+    upto = Window.partitionBy(FLOW, "unmatched_side", "id", "amount").orderBy(DATE).rowsBetween(
+        Window.unboundedPreceding, 0)
+    ranged = per_date.withColumn("_hi", F.sum("_n").over(upto)).withColumn("_lo", F.col("_hi") - F.col("_n") + 1)
+    keys = [FLOW, "id", "amount"]
+    p = ranged.where(F.col("unmatched_side") == "P").select(
+        *keys, F.col(DATE).alias("primary_date"), F.col("_lo").alias("p_lo"), F.col("_hi").alias("p_hi"))
+    c = ranged.where(F.col("unmatched_side") == "C").select(
+        *keys, F.col(DATE).alias("counterpart_date"), F.col("_lo").alias("c_lo"), F.col("_hi").alias("c_hi"))
     days = F.datediff("counterpart_date", "primary_date")
-    return p.join(c, [FLOW, "id", "amount", "rn"]).select(
-        FLOW, "id", "amount", "primary_date", "counterpart_date", days.cast("int").alias("days"),
-    ).where((F.abs("days") >= 1) & (F.abs("days") <= max_days))
+    shared = F.least("p_hi", "c_hi") - F.greatest("p_lo", "c_lo") + 1
+    pairs = (p.join(c, keys).where((shared > 0) & (F.abs(days) >= 1) & (F.abs(days) <= max_days))
+             .select(*keys, "primary_date", "counterpart_date", days.cast("int").alias("days"), shared.alias("_pairs")))
+    return pairs.select(FLOW, "id", "amount", "primary_date", "counterpart_date", "days",
+                        F.explode(F.sequence(F.lit(1), F.col("_pairs").cast("int"))).alias("_k")).drop("_k")
 
 
 def approx_amount_quantiles(detail: DataFrame, accuracy: int = 10000) -> DataFrame:
