@@ -170,15 +170,17 @@ class FlowResult:
         return summarize(stage_totals(self.classified, self.reversals), self.spec.name, self.spec.stages)
 
 
-def restrict_dates(tables: Mapping[str, DataFrame], start=None, end=None) -> dict[str, DataFrame]:
-    """Staged tables limited to a business date range (pruned at the scan)."""
-    if start is None and end is None:
+def restrict_dates(tables: Mapping[str, DataFrame], start=None, end=None, dates=None) -> dict[str, DataFrame]:
+    """Staged tables limited to a business date range or list (pruned at the scan)."""
+    if start is None and end is None and dates is None:
         return dict(tables)
     cond = F.lit(True)
     if start is not None:
         cond = cond & (F.col(DATE) >= F.lit(start).cast("date"))
     if end is not None:
         cond = cond & (F.col(DATE) <= F.lit(end).cast("date"))
+    if dates is not None:
+        cond = cond & F.col(DATE).isin(*[F.lit(d).cast("date") for d in dates])
     return {name: df.where(cond) for name, df in tables.items()}
 
 
@@ -234,15 +236,15 @@ def _detail(spec: FlowSpec, classified: DataFrame) -> DataFrame:
 
 
 def reconcile(spec: FlowSpec, tables: Mapping[str, DataFrame], start=None, end=None,
-              senders: SenderList | None = None) -> FlowResult:
-    """Plan one flow over the staged tables for the dates in [start, end].
+              senders: SenderList | None = None, dates=None) -> FlowResult:
+    """Plan one flow over the staged tables for the dates in [start, end] (or in `dates`).
 
     The internal sender list is always taken from the whole `ebra_raw` table,
     never pruned to the run's dates, because a later day can use a trace id.
     """
     if spec.needs_sender_list and senders is None:
         senders = SenderList.from_switch_log(tables["ebra_raw"])
-    dated = restrict_dates(tables, start, end)
+    dated = restrict_dates(tables, start, end, dates)
     primary, reversals, counterpart = flow_sides(spec, dated, senders)
     classified = classify(primary, counterpart, reversals, spec.renumber_after_reversal)
     return FlowResult(spec, primary, reversals, counterpart, classified)

@@ -60,13 +60,21 @@ def check_landed(lines: DataFrame, dates: list[datetime.date]) -> None:
         raise FileNotFoundError(f"landed files missing for: {listed}")
 
 
-def reconcile_range(warehouse: Warehouse, start, end, flows: Iterable[str] = tuple(FLOWS)) -> None:
-    """Reconcile the flows over [start, end] and replace their stored results."""
-    dates = date_range(start, end)
+def store_results(warehouse: Warehouse, dates: list, flows: Iterable[str] = tuple(FLOWS), start=None,
+                  end=None) -> None:
+    """Reconcile the flows on the given business dates and replace their stored results.
+
+    Each flow's classified rows are persisted once, so writing detail and then
+    summary does not repeat the matching; a lost cached block is recomputed
+    from the staged files, which gives the same rows.
+    """
     if not dates:
         return
     flows = list(flows)
-    results = reconcile_all(warehouse.staged_tables(), dates[0], dates[-1], flows)
+    if start is None:
+        results = reconcile_all(warehouse.staged_tables(), flows=flows, dates=dates)
+    else:
+        results = reconcile_all(warehouse.staged_tables(), start, end, flows)
     persisted = []
     for res in results.results.values():
         res.classified = res.classified.persist(StorageLevel.MEMORY_AND_DISK)
@@ -78,6 +86,13 @@ def reconcile_range(warehouse: Warehouse, start, end, flows: Iterable[str] = tup
             df.unpersist()
 
 
+def reconcile_range(warehouse: Warehouse, start, end, flows: Iterable[str] = tuple(FLOWS)) -> None:
+    """Reconcile the flows over [start, end] and replace their stored results."""
+    dates = date_range(start, end)
+    if dates:
+        store_results(warehouse, dates, flows, dates[0], dates[-1])
+
+
 def export_range(warehouse: Warehouse, report_dir: str, start, end, flows: Iterable[str] = tuple(FLOWS)) -> list[str]:
     """Daily reports of the range from the stored results, then the roll-ups."""
     dates = date_range(start, end)

@@ -45,11 +45,11 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def reconcile_all(tables: Mapping[str, DataFrame], start=None, end=None, flows=None) -> AllFlows:
+def reconcile_all(tables: Mapping[str, DataFrame], start=None, end=None, flows=None, dates=None) -> AllFlows:
     """Plan every flow; the internal sender list is measured once and shared."""
     specs = [FLOWS[f] for f in flows] if flows else list(FLOWS.values())
     senders = SenderList.from_switch_log(tables["ebra_raw"]) if any(s.needs_sender_list for s in specs) else None
-    return AllFlows({s.name: reconcile(s, tables, start, end, senders) for s in specs})
+    return AllFlows({s.name: reconcile(s, tables, start, end, senders, dates) for s in specs})
 
 
 # ----------------------------------------------------------------------------
