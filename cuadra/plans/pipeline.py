@@ -108,8 +108,13 @@ def export_range(warehouse: Warehouse, report_dir: str, start, end, flows: Itera
 
 
 def run_date_range(spark: SparkSession, warehouse: Warehouse, report_dir: str, start, end,
-                   lines: DataFrame | None = None, stages: Iterable[str] = STAGES) -> RunResult:
-    """Load, reconcile and report a date range; returns the stored summary of the range."""
+                   lines: DataFrame | None = None, stages: Iterable[str] = STAGES,
+                   malformed: str = "keep") -> RunResult:
+    """Load, reconcile and report a date range; returns the stored summary of the range.
+
+    With `malformed="quarantine"` the load sets rows with malformed amounts
+    aside instead of staging them, so they cannot fail a flow.
+    """
     stages = set(stages)
     unknown = stages - set(STAGES)
     if unknown:
@@ -121,7 +126,7 @@ def run_date_range(spark: SparkSession, warehouse: Warehouse, report_dir: str, s
         check_landed(lines, dates)
         in_range = lines.where(F.regexp_extract("file_name", r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
                                .try_cast("date").between(dates[0], dates[-1]))
-        load_landed_files(warehouse, in_range)
+        load_landed_files(warehouse, in_range, malformed=malformed)
     if "reconcile" in stages:
         reconcile_range(warehouse, start, end)
     reports = export_range(warehouse, report_dir, start, end) if "report" in stages and dates else []
