@@ -31,7 +31,7 @@ CANCELLED, MATCHED, PRIMARY_ONLY, COUNTERPART_ONLY = "cancelled", "matched", "pr
 
 
 def classify(primary: DataFrame, counterpart: DataFrame, reversals: DataFrame | None = None,
-             renumber_after_reversal: bool = False) -> DataFrame:
+             renumber_after_reversal: bool | Column = False, group: tuple[str, ...] = ()) -> DataFrame:
     """Rank both sides, net reversals and decide each row's outcome.
 
     Inputs are canonical records with `CHUNK`.  The result holds every primary
@@ -46,14 +46,25 @@ def classify(primary: DataFrame, counterpart: DataFrame, reversals: DataFrame |
     The sides must be read from files (staged tables, or a checkpoint): the
     chunk is the input split a row was read from, which both branches of the
     plan, and any recomputed task, then see alike.
+
+    `group` names extra key columns (such as the flow) that partition the
+    matching, so several reconciliations run in one plan; `renumber_after_reversal`
+    may then be a boolean column of those rows.
     """
     rows = (primary.withColumn("side", F.lit(PRIMARY))
             .unionByName(counterpart.withColumn("side", F.lit(COUNTERPART)), allowMissingColumns=True))
-    key_exprs, key = null_safe_key(rows, KEY)
+    return classify_sides(rows, reversals, renumber_after_reversal, group)
+
+
+def classify_sides(rows: DataFrame, reversals: DataFrame | None = None,
+                   renumber_after_reversal: bool | Column = False, group: tuple[str, ...] = ()) -> DataFrame:
+    """`classify` for primary and counterpart rows given together, told apart by `side`."""
+    full_key = (*group, *KEY)
+    key_exprs, key = null_safe_key(rows, full_key)
     rows = rows.select("*", *key_exprs)
     counts = rows.groupBy("side", *key, CHUNK).agg(F.count(F.lit(1)).alias("_n"))
     if reversals is not None:
-        rev_exprs, _ = null_safe_key(reversals, KEY)
+        rev_exprs, _ = null_safe_key(reversals, full_key)
         counts = counts.unionByName(
             reversals.select(*rev_exprs).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
             .select(F.lit(REVERSAL).alias("side"), *key, F.lit(0).alias(CHUNK), "_n"))
@@ -76,7 +87,10 @@ def classify(primary: DataFrame, counterpart: DataFrame, reversals: DataFrame |
 
     rn = (F.col("_offset") + F.col("_local")).cast("int")
     n, r, m = F.col("n"), F.col("r"), F.col("m")
-    shift = r if renumber_after_reversal else F.lit(0)
+    if isinstance(renumber_after_reversal, Column):
+        shift = F.when(renumber_after_reversal, r).otherwise(F.lit(0))
+    else:
+        shift = r if renumber_after_reversal else F.lit(0)
     keyed = F.col("id").isNotNull() & F.col("amount").isNotNull()
     is_p = F.col("side") == PRIMARY
     outcome = (

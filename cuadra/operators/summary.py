@@ -72,6 +72,31 @@ def stage_plan(primary_label: str, counterpart_label: str, matched_label: str,
     return [(status, i + 1, parts) for i, (status, parts) in enumerate(stages)]
 
 
+def summarize_many(classified: DataFrame, reversals: DataFrame | None, specs) -> DataFrame:
+    """Control totals of several flows classified together (rows carry the flow)."""
+    totals = classified.groupBy(FLOW, DATE, "side", "outcome").agg(
+        F.count(F.lit(1)).alias("total"), F.sum(F.col("amount").cast(AMOUNT_TOTAL)).alias("amount"))
+    if reversals is not None:
+        rev = reversals.groupBy(FLOW, DATE).agg(
+            F.count(F.lit(1)).alias("total"), F.sum(F.col("amount").cast(AMOUNT_TOTAL)).alias("amount"))
+        totals = totals.unionByName(
+            rev.withColumn("side", F.lit(REVERSAL)).withColumn("outcome", F.lit("reversal")))
+    entries = []
+    for spec in specs:
+        for status, ord_, parts in spec.stages:
+            for side, outcome in parts:
+                cond = (F.col(FLOW) == spec.name) & (F.col("side") == side) & (F.col("outcome") == outcome)
+                entries.append(F.when(cond, F.struct(F.lit(status).alias("status"), F.lit(ord_).alias("ord"))))
+    exploded = totals.select(FLOW, DATE, "total", "amount", F.explode(F.array(*entries)).alias("stage")) \
+        .where(F.col("stage").isNotNull())
+    return (
+        exploded.groupBy(FLOW, DATE, "stage.status", "stage.ord")
+        .agg(F.sum("total").alias("total"), F.sum("amount").alias("amount"))
+        .select(FLOW, DATE, "status", F.col("total").cast("long").alias("total"),
+                F.col("amount").cast(AMOUNT_TOTAL).alias("amount"), F.col("ord").cast("int").alias("ord"))
+    )
+
+
 def order_summary(summary: DataFrame) -> DataFrame:
     """Summary rows in report order: flow, date, then stage ordinal."""
     return summary.orderBy(FLOW, DATE, "ord")

@@ -64,9 +64,9 @@ def store_results(warehouse: Warehouse, dates: list, flows: Iterable[str] = tupl
                   end=None) -> None:
     """Reconcile the flows on the given business dates and replace their stored results.
 
-    Each flow's classified rows are persisted once, so writing detail and then
-    summary does not repeat the matching; a lost cached block is recomputed
-    from the staged files, which gives the same rows.
+    All flows are classified in one plan whose rows are persisted once, so
+    writing detail and then summary does not repeat the matching; a lost
+    cached block is recomputed from the staged files, which gives the same rows.
     """
     if not dates:
         return
@@ -75,15 +75,11 @@ def store_results(warehouse: Warehouse, dates: list, flows: Iterable[str] = tupl
         results = reconcile_all(warehouse.staged_tables(), flows=flows, dates=dates)
     else:
         results = reconcile_all(warehouse.staged_tables(), start, end, flows)
-    persisted = []
-    for res in results.results.values():
-        res.classified = res.classified.persist(StorageLevel.MEMORY_AND_DISK)
-        persisted.append(res.classified)
+    results.classified = results.classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         warehouse.replace_results(results.detail, results.summary, flows, dates)
     finally:
-        for df in persisted:
-            df.unpersist()
+        results.classified.unpersist()
 
 
 def reconcile_range(warehouse: Warehouse, start, end, flows: Iterable[str] = tuple(FLOWS)) -> None:

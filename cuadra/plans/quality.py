@@ -10,7 +10,6 @@ task ever holds all accounts of a flow.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -19,25 +18,11 @@ from cuadra.operators import scope as S
 from cuadra.operators.matching import KEY
 from cuadra.operators.ranking import occurrence_rank
 from cuadra.operators.senders import SenderList
-from cuadra.plans.flows import FLOWS, FlowResult, flow_sides, reconcile
+from cuadra.plans.flows import FLOWS, flow_sides
+from cuadra.plans.multiflow import MultiFlowResult, reconcile_many
 from cuadra.schemas import AMOUNT_COLUMN, AMOUNT_TOTAL, CANONICAL_COLUMNS, DATE, FLOW, ID_COLUMN, STAGED_COLUMNS
 
 
-@dataclass
-class AllFlows:
-    """Results of the four flows over the same staged tables."""
-
-    results: dict[str, FlowResult]
-
-    @property
-    def detail(self) -> DataFrame:
-        return _union([r.detail for r in self.results.values()])
-
-    @property
-    def summary(self) -> DataFrame:
-        return _union([r.summary for r in self.results.values()])
-
-
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
@@ -45,11 +30,10 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def reconcile_all(tables: Mapping[str, DataFrame], start=None, end=None, flows=None, dates=None) -> AllFlows:
-    """Plan every flow; the internal sender list is measured once and shared."""
+def reconcile_all(tables: Mapping[str, DataFrame], start=None, end=None, flows=None, dates=None) -> MultiFlowResult:
+    """Plan the flows (all four by default) together: one scan per table, one ranking shuffle."""
     specs = [FLOWS[f] for f in flows] if flows else list(FLOWS.values())
-    senders = SenderList.from_switch_log(tables["ebra_raw"]) if any(s.needs_sender_list for s in specs) else None
-    return AllFlows({s.name: reconcile(s, tables, start, end, senders, dates) for s in specs})
+    return reconcile_many(tables, specs, start, end, dates)
 
 
 # ----------------------------------------------------------------------------
