@@ -16,6 +16,7 @@ from cuadra.functions.columns import (
     short_id,
     split_purge_date,
     split_timestamp,
+    sql_literal,
     strip_zeros,
     trim_blanks,
     try_amount,
@@ -34,5 +35,5 @@ __all__ = [
     "FORMAT_RUT_SQL", "amount_is_malformed", "amount_is_well_formed", "business_dates",
     "extract_bin", "format_rut", "is_missing_token", "is_payment_bin", "null_missing",
     "parse_amount", "register_sql_functions", "report_label", "report_month", "short_id",
-    "split_purge_date", "split_timestamp", "strip_zeros", "trim_blanks", "try_amount",
+    "split_purge_date", "split_timestamp", "sql_literal", "strip_zeros", "trim_blanks", "try_amount",
 ]

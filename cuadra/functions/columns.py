@@ -15,6 +15,11 @@ from cuadra.schemas import MISSING_TOKENS, PAYMENT_BINS
 WELL_FORMED_AMOUNT = r"^\s*[+-]?[0-9]+\s*$"
 
 
+def sql_literal(value: str) -> str:
+    """A Python string as a SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from cuadra.functions import sql_literal
 from cuadra.operators.matching import CANCELLED, COUNTERPART, COUNTERPART_ONLY, MATCHED, PRIMARY, PRIMARY_ONLY, REVERSAL
 from cuadra.schemas import AMOUNT_TOTAL, DATE, FLOW
 
@@ -35,12 +36,9 @@ def summarize(totals: DataFrame, flow: str, stages: list[tuple[str, int, list[tu
     entries = []
     for status, ord_, parts in stages:
         for side, outcome in parts:
-            entries.append((side, outcome, status, ord_))
-    mapping = F.explode(F.array(*[
-        F.when((F.col("side") == side) & (F.col("outcome") == outcome),
-               F.struct(F.lit(status).alias("status"), F.lit(ord_).alias("ord")))
-        for side, outcome, status, ord_ in entries
-    ])).alias("stage")
+            entries.append(f"CASE WHEN side = {sql_literal(side)} AND outcome = {sql_literal(outcome)} "
+                           f"THEN named_struct('status', {sql_literal(status)}, 'ord', {ord_}) END")
+    mapping = F.expr(f"explode(array({', '.join(entries)}))").alias("stage")
     exploded = totals.select(DATE, "total", "amount", mapping).where(F.col("stage").isNotNull())
     return (
         exploded.groupBy(DATE, "stage.status", "stage.ord")
@@ -85,10 +83,10 @@ def summarize_many(classified: DataFrame, reversals: DataFrame | None, specs) ->
     for spec in specs:
         for status, ord_, parts in spec.stages:
             for side, outcome in parts:
-                cond = (F.col(FLOW) == spec.name) & (F.col("side") == side) & (F.col("outcome") == outcome)
-                entries.append(F.when(cond, F.struct(F.lit(status).alias("status"), F.lit(ord_).alias("ord"))))
-    exploded = totals.select(FLOW, DATE, "total", "amount", F.explode(F.array(*entries)).alias("stage")) \
-        .where(F.col("stage").isNotNull())
+                entries.append(f"CASE WHEN {FLOW} = {sql_literal(spec.name)} AND side = {sql_literal(side)} AND outcome = "
+                               f"{sql_literal(outcome)} THEN named_struct('status', {sql_literal(status)}, 'ord', {ord_}) END")
+    mapping = F.expr(f"explode(array({', '.join(entries)}))").alias("stage")
+    exploded = totals.select(FLOW, DATE, "total", "amount", mapping).where(F.col("stage").isNotNull())
     return (
         exploded.groupBy(FLOW, DATE, "stage.status", "stage.ord")
         .agg(F.sum("total").alias("total"), F.sum("amount").alias("amount"))

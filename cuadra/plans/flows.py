@@ -20,6 +20,7 @@ from cuadra.operators.matching import COUNTERPART, COUNTERPART_ONLY, MATCHED, PR
 from cuadra.operators.normalize import NORMALIZERS, with_chunk
 from cuadra.operators.senders import SenderList
 from cuadra.operators.summary import stage_plan, stage_totals, summarize
+from cuadra.sources.staged import LazyTables
 from cuadra.schemas import (
     DATE,
     DETAIL_COLUMNS,
@@ -170,10 +171,10 @@ class FlowResult:
         return summarize(stage_totals(self.classified, self.reversals), self.spec.name, self.spec.stages)
 
 
-def restrict_dates(tables: Mapping[str, DataFrame], start=None, end=None, dates=None) -> dict[str, DataFrame]:
+def restrict_dates(tables: Mapping[str, DataFrame], start=None, end=None, dates=None) -> Mapping[str, DataFrame]:
     """Staged tables limited to a business date range or list (pruned at the scan)."""
     if start is None and end is None and dates is None:
-        return dict(tables)
+        return tables
     cond = F.lit(True)
     if start is not None:
         cond = cond & (F.col(DATE) >= F.lit(start).cast("date"))
@@ -181,7 +182,7 @@ def restrict_dates(tables: Mapping[str, DataFrame], start=None, end=None, dates=
         cond = cond & (F.col(DATE) <= F.lit(end).cast("date"))
     if dates is not None:
         cond = cond & F.col(DATE).isin(*[F.lit(d).cast("date") for d in dates])
-    return {name: df.where(cond) for name, df in tables.items()}
+    return LazyTables(list(tables), lambda name: tables[name].where(cond))
 
 
 def flow_sides(spec: FlowSpec, tables: Mapping[str, DataFrame], senders: SenderList | None = None):

@@ -18,7 +18,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from cuadra.functions import format_rut, short_id, split_purge_date, split_timestamp, strip_zeros
+from cuadra.functions import format_rut, short_id, split_purge_date, split_timestamp, sql_literal, strip_zeros
 from cuadra.operators.matching import (
     COUNTERPART,
     COUNTERPART_ONLY,
@@ -102,11 +102,9 @@ def routed_rows(tables: Mapping[str, DataFrame], specs: Sequence[FlowSpec], send
         df = with_chunk(tables[table])
         feed = sides[0][2].feed
         routes = F.array(*[
-            F.when(F.coalesce(side.scope(), F.lit(False)) if side.scope is not None else F.lit(True),
-                   F.struct(F.lit(flow).alias("flow"), F.lit(role).alias("side"),
-                            F.lit(side.id_rule).alias("id_rule"),
-                            F.lit(side.exclude_internal_sender).alias("exclude"),
-                            F.lit(f"{flow} {side.label}").alias("what")))
+            F.when(F.coalesce(side.scope(), F.lit(False)) if side.scope is not None else F.lit(True), F.expr(
+                f"named_struct('flow', {sql_literal(flow)}, 'side', {sql_literal(role)}, 'id_rule', {sql_literal(side.id_rule)}, "
+                f"'exclude', {str(side.exclude_internal_sender).lower()}, 'what', {sql_literal(flow + ' ' + side.label)})"))
             for flow, role, side in sides
         ])
         excluded = F.lit(False)
@@ -133,13 +131,10 @@ class MultiFlowResult:
         self.classified = classified
         self.reversals = reversals
 
-    def _by_flow(self, pick) -> Column:
-        expr = None
-        for spec in self.specs:
-            cond = F.col(FLOW) == spec.name
-            value = pick(spec)
-            expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-        return expr
+    def _by_flow(self, pick) -> str:
+        """SQL text choosing `pick(spec)` (SQL text) by the row's flow."""
+        cases = " ".join(f"WHEN {FLOW} = {sql_literal(spec.name)} THEN {pick(spec)}" for spec in self.specs)
+        return f"CASE {cases} END"
 
     @cached_property
     def detail(self) -> DataFrame:
@@ -148,32 +143,30 @@ class MultiFlowResult:
             ((side == PRIMARY) & outcome.isin(MATCHED, PRIMARY_ONLY))
             | ((side == COUNTERPART) & outcome.isin(MATCHED, COUNTERPART_ONLY)))
         pairing = any(any(v == COUNTERPART for v in s.matched_columns.values()) for s in self.specs)
-        sources = {
-            MATCHED: lambda s, c: s.matched_columns.get(c),
-            PRIMARY_ONLY: lambda s, c: s.primary_only_columns.get(c),
-            COUNTERPART_ONLY: lambda s, c: s.counterpart_only_columns.get(c),
-        }
+        sources = (
+            (MATCHED, lambda s, c: s.matched_columns.get(c)),
+            (PRIMARY_ONLY, lambda s, c: s.primary_only_columns.get(c)),
+            (COUNTERPART_ONLY, lambda s, c: s.counterpart_only_columns.get(c)),
+        )
 
         def pick(col: str, grouped: bool) -> Column:
-            expr = None
-            for out, getter in sources.items():
-                def value(spec, getter=getter):
-                    src = getter(spec, col)
-                    if src is None:
-                        return F.lit(None).cast("string")
-                    return F.col(f"{src}_{col}") if grouped else F.col(col)
-                cond = outcome == out
-                v = self._by_flow(value)
-                expr = F.when(cond, v) if expr is None else expr.when(cond, v)
-            return expr.alias(col)
-
-        status = F.when(outcome == MATCHED, self._by_flow(lambda s: F.lit(s.matched_label))) \
-            .when(outcome == PRIMARY_ONLY, self._by_flow(lambda s: F.lit(s.primary_only_label))) \
-            .otherwise(self._by_flow(lambda s: F.lit(s.counterpart_only_label)))
+            def value(spec, getter):
+                src = getter(spec, col)
+                if src is None:
+                    return "CAST(NULL AS STRING)"
+                return f"{src}_{col}" if grouped else col
+            cases = " ".join(f"WHEN outcome = {sql_literal(out)} THEN {self._by_flow(lambda s: value(s, getter))}"
+                             for out, getter in sources)
+            return F.expr(f"CASE {cases} END").alias(col)
+
+        status = F.expr(
+            f"CASE WHEN outcome = {sql_literal(MATCHED)} THEN {self._by_flow(lambda s: sql_literal(s.matched_label))} "
+            f"WHEN outcome = {sql_literal(PRIMARY_ONLY)} THEN {self._by_flow(lambda s: sql_literal(s.primary_only_label))} "
+            f"ELSE {self._by_flow(lambda s: sql_literal(s.counterpart_only_label))} END").alias("status")
 
         def finish(df: DataFrame, grouped: bool) -> DataFrame:
             return df.select("id", "amount", *[pick(c, grouped) for c in PAYLOAD], "transaction_date",
-                             "transaction_time", DATE, status.alias("status"), F.col(FLOW)).select(*DETAIL_COLUMNS)
+                             "transaction_time", DATE, status, F.col(FLOW)).select(*DETAIL_COLUMNS)
 
         if not pairing:
             return finish(rows.where(~((side == COUNTERPART) & (outcome == MATCHED))), grouped=False)

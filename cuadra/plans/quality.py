@@ -18,8 +18,8 @@ from cuadra.operators import scope as S
 from cuadra.operators.matching import KEY
 from cuadra.operators.ranking import occurrence_rank
 from cuadra.operators.senders import SenderList
-from cuadra.plans.flows import FLOWS, flow_sides
-from cuadra.plans.multiflow import MultiFlowResult, reconcile_many
+from cuadra.plans.flows import FLOWS
+from cuadra.plans.multiflow import MultiFlowResult, reconcile_many, routed_rows
 from cuadra.schemas import AMOUNT_COLUMN, AMOUNT_TOTAL, CANONICAL_COLUMNS, DATE, FLOW, ID_COLUMN, STAGED_COLUMNS
 
 
@@ -251,37 +251,38 @@ def approx_amount_quantiles(detail: DataFrame, accuracy: int = 10000) -> DataFra
 # Feed-level checks
 # ----------------------------------------------------------------------------
 
-def _flow_side_rows(tables: Mapping[str, DataFrame], senders: SenderList | None = None):
-    """(flow, role, normalised rows) of every side of every flow."""
-    if senders is None and any(s.needs_sender_list for s in FLOWS.values()):
-        senders = SenderList.from_switch_log(tables["ebra_raw"])
-    out = []
-    for spec in FLOWS.values():
-        p, r, c = flow_sides(spec, tables, senders)
-        out.append((spec.name, "primary", p))
-        if r is not None:
-            out.append((spec.name, "reversal", r))
-        out.append((spec.name, "counterpart", c))
-    return out
+ROLE_NAMES = {"P": "primary", "R": "reversal", "C": "counterpart"}
+
+
+def flow_side_rows(tables: Mapping[str, DataFrame], roles=("P", "R", "C")) -> DataFrame:
+    """Normalised in-scope rows of every flow side, with `reconciliation` and `role`.
+
+    Each staged table is scanned once; rows are routed to the flow sides whose
+    scope they meet (see `multiflow.routed_rows`).
+    """
+    specs = list(FLOWS.values())
+    senders = SenderList.from_switch_log(tables["ebra_raw"])
+    rows = routed_rows(tables, specs, senders, tuple(roles))
+    role = F.when(F.col("side") == "P", F.lit("primary")).when(F.col("side") == "R", F.lit("reversal")) \
+        .otherwise(F.lit("counterpart"))
+    return rows.withColumn("role", role).drop("side")
 
 
 def approx_distinct_accounts_by_flow_date(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
     """Estimated distinct origin accounts of each flow's primary rows per date."""
-    parts = [rows.select(F.lit(flow).alias(FLOW), DATE, "origin_account")
-             for flow, role, rows in _flow_side_rows(tables) if role == "primary"]
-    return _union(parts).groupBy(FLOW, DATE).agg(
+    rows = flow_side_rows(tables, roles=("P",))
+    return rows.groupBy(FLOW, DATE).agg(
         F.approx_count_distinct("origin_account", rsd).cast("double").alias("accounts"))
 
 
+def _keyed(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("id").isNotNull() & F.col("amount").isNotNull())
+
+
 def closed_form_outcome_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per flow and key: n, r, m and the outcome counts of the matching rule."""
-    parts = []
-    for flow, role, rows in _flow_side_rows(tables):
-        parts.append(rows.where(F.col("id").isNotNull() & F.col("amount").isNotNull())
-                     .groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n"))
-                     .withColumn("_role", F.lit(role)).withColumn(FLOW, F.lit(flow)))
-    counts = _union(parts).groupBy(FLOW, *KEY).agg(
-        *[F.sum(F.when(F.col("_role") == role, F.col("_n")).otherwise(0)).cast("long").alias(a)
+    counts = _keyed(flow_side_rows(tables)).groupBy(FLOW, *KEY).agg(
+        *[F.count(F.when(F.col("role") == role, 1)).cast("long").alias(a)
           for role, a in (("primary", "n"), ("reversal", "r"), ("counterpart", "m"))])
     n, r, m = F.col("n"), F.col("r"), F.col("m")
     surv = F.greatest(n - r, F.lit(0))
@@ -292,12 +293,9 @@ def closed_form_outcome_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def duplicate_key_groups(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Match-key groups with two or more in-scope rows, per flow and side, and their exact repeats."""
-    parts = []
-    for flow, role, rows in _flow_side_rows(tables):
-        parts.append(rows.where(F.col("id").isNotNull() & F.col("amount").isNotNull())
-                     .groupBy(*CANONICAL_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-                     .withColumn("side", F.lit(role)).withColumn(FLOW, F.lit(flow)))
-    groups = _union(parts).groupBy(FLOW, "side", *KEY).agg(
+    rows = _keyed(flow_side_rows(tables)).withColumnRenamed("role", "side")
+    copies = rows.groupBy(FLOW, "side", *CANONICAL_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    groups = copies.groupBy(FLOW, "side", *KEY).agg(
         F.sum("_n").cast("long").alias("rows"), F.count(F.lit(1)).cast("long").alias("distinct_rows"))
     return groups.where(F.col("rows") >= 2).withColumn("exact_repeats", F.col("rows") - F.col("distinct_rows"))
 
@@ -306,34 +304,25 @@ def orphan_reversals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Approved in-scope reversals that cancel no original on their business date.
 
     A reversal of rank k cancels the original of rank k, so it is an orphan when
-    k exceeds the key's original count, or its id or amount is NULL.
+    k exceeds the key's original count, or its id or amount is NULL.  Ranks come
+    from the two-level ranking, with the flow as part of the group.
     """
-    out = []
-    rows = _flow_side_rows(tables)
-    by_flow: dict[str, dict[str, DataFrame]] = {}
-    for flow, role, df in rows:
-        by_flow.setdefault(flow, {})[role] = df
-    for flow, sides in by_flow.items():
-        if "reversal" not in sides:
-            continue
-        originals = sides["primary"].where(F.col("id").isNotNull() & F.col("amount").isNotNull())
-        on_date = originals.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n_date"))
-        any_date = originals.groupBy("id", "amount").agg(F.count(F.lit(1)).alias("_n_all"))
-        ranked = occurrence_rank(sides["reversal"], list(KEY), size_col=None)
-        j = (ranked.join(on_date, list(KEY), "left").join(any_date, ["id", "amount"], "left"))
-        n_date = F.coalesce(F.col("_n_date"), F.lit(0))
-        orphan = F.col("id").isNull() | F.col("amount").isNull() | (F.col("rn") > n_date)
-        out.append(j.where(orphan).select(
-            F.lit(flow).alias(FLOW), *KEY, "rn",
-            (F.coalesce(F.col("_n_all"), F.lit(0)) - n_date > 0).alias("original_elsewhere")))
-    return _union(out)
+    originals = _keyed(flow_side_rows(tables, roles=("P",)))
+    on_date = originals.groupBy(FLOW, *KEY).agg(F.count(F.lit(1)).alias("_n_date"))
+    any_date = originals.groupBy(FLOW, "id", "amount").agg(F.count(F.lit(1)).alias("_n_all"))
+    reversals = flow_side_rows(tables, roles=("R",)).where(F.col(FLOW).isin(
+        *[s.name for s in FLOWS.values() if s.reversal is not None]))
+    ranked = occurrence_rank(reversals, [FLOW, *KEY], size_col=None)
+    j = ranked.join(on_date, [FLOW, *KEY], "left").join(any_date, [FLOW, "id", "amount"], "left")
+    n_date = F.coalesce(F.col("_n_date"), F.lit(0))
+    orphan = F.col("id").isNull() | F.col("amount").isNull() | (F.col("rn") > n_date)
+    return j.where(orphan).select(
+        FLOW, *KEY, "rn", (F.coalesce(F.col("_n_all"), F.lit(0)) - n_date > 0).alias("original_elsewhere"))
 
 
 def hot_match_keys(tables: Mapping[str, DataFrame], min_share: float = 0.01) -> DataFrame:
     """Ids holding at least `min_share` of a date's transfer-matching rows."""
-    parts = [rows.select(DATE, "id", "amount") for flow, role, rows in _flow_side_rows(tables)
-             if flow in (S.INCOMING_EFT, S.OUTGOING_EFT) and role in ("primary", "counterpart")]
-    rows = _union(parts)
+    rows = flow_side_rows(tables, roles=("P", "C")).where(F.col(FLOW).isin(S.INCOMING_EFT, S.OUTGOING_EFT))
     per_amount = rows.groupBy(DATE, "id", "amount").agg(F.count(F.lit(1)).alias("_n"))
     per_id = per_amount.groupBy(DATE, "id").agg(F.sum("_n").alias("rows"),
                                                 F.count("amount").alias("distinct_amounts"))

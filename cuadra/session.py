@@ -18,6 +18,12 @@ ENGINE_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+# Settings read when the session starts: Python call sites are not recorded for
+# every column expression, which makes building large plans much cheaper.
+STARTUP_CONF = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, app_name: str = "cuadra",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
@@ -26,7 +32,7 @@ def build_session(master: str | None = None, app_name: str = "cuadra",
                .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
-    for key, value in {**ENGINE_CONF, **(extra or {})}.items():
+    for key, value in {**STARTUP_CONF, **ENGINE_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

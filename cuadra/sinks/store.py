@@ -21,7 +21,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, types as T
 
 from cuadra.schemas import DATE, DETAIL_SCHEMA, FLOW, STAGED_COLUMNS, SUMMARY_SCHEMA, staged_schema
-from cuadra.sources.staged import path_exists
+from cuadra.sources.staged import LazyTables, path_exists
 
 
 def _partition_value(v) -> str:
@@ -89,8 +89,8 @@ class Warehouse:
     def read_staged(self, table: str) -> DataFrame:
         return self._read(self.staged_path(table), staged_schema(table))
 
-    def staged_tables(self) -> dict[str, DataFrame]:
-        return {t: self.read_staged(t) for t in STAGED_COLUMNS}
+    def staged_tables(self) -> LazyTables:
+        return LazyTables(STAGED_COLUMNS, self.read_staged)
 
     def read_detail(self) -> DataFrame:
         return self._read(self.detail_path, DETAIL_SCHEMA)

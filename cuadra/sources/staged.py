@@ -8,7 +8,7 @@ date and scope filters down and prunes the unused columns.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -44,8 +44,34 @@ def read_staged(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select(*[F.col(f.name) for f in schema.fields])
 
 
-def read_staged_tables(spark: SparkSession, folder: str, names: Iterable[str] = STAGED_TABLES) -> dict[str, DataFrame]:
-    return {name: read_staged(spark, folder, name) for name in names}
+class LazyTables(Mapping):
+    """Tables by name, each built on first use, so a query plans only the tables it reads."""
+
+    def __init__(self, names: Iterable[str], build: Callable[[str], DataFrame]):
+        self._names = tuple(names)
+        self._build = build
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._built:
+            self._built[name] = self._build(name)
+        return self._built[name]
+
+    def __iter__(self):
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+    def map(self, fn: Callable[[DataFrame], DataFrame]) -> "LazyTables":
+        """The same tables with `fn` applied to each on use."""
+        return LazyTables(self._names, lambda name: fn(self[name]))
+
+
+def read_staged_tables(spark: SparkSession, folder: str, names: Iterable[str] = STAGED_TABLES) -> LazyTables:
+    return LazyTables(names, lambda name: read_staged(spark, folder, name))
 
 
 def scan_by_date(df: DataFrame, start=None, end=None) -> DataFrame:
