@@ -10,10 +10,11 @@ import os
 import duckdb
 import pytest
 
-from cuadra.plans import flow_sql
+from cuadra.plans import flow_sql, jobs, view_sql
 from cuadra.plans import queries as q
+from cuadra.sources import landed_sql
 
-TABLES = ("ebra_raw", "ebrv_raw", "sctef_raw", "rdap_1172_raw", "rdap_1178_raw")
+TABLES = ("ebra_raw", "ebrv_raw", "sctef_raw", "rdap_1172_raw", "rdap_1178_raw", "feed_lines")
 
 CASES = {
     "incoming_eft_summary": (q.incoming_eft_summary, flow_sql.INCOMING_EFT_SUMMARY_SQL),
@@ -26,6 +27,24 @@ CASES = {
     "match_pairs": (q.match_pairs, flow_sql.INCOMING_EFT_MATCH_PAIRS_SQL),
     "primary_only": (q.primary_only, flow_sql.INCOMING_EFT_PRIMARY_ONLY_SQL),
     "counterpart_only": (q.counterpart_only, flow_sql.INCOMING_EFT_COUNTERPART_ONLY_SQL),
+    "switch_log_flow_scope": (q.switch_log_flow_scope, view_sql.SWITCH_LOG_FLOW_SCOPE_SQL),
+    "route_processor_codes": (q.route_processor_codes, view_sql.ROUTE_PROCESSOR_CODES_SQL),
+    "strip_zeros": (q.strip_zeros, view_sql.STRIP_ZEROS_SQL),
+    "short_id": (q.short_id, view_sql.SHORT_ID_SQL),
+    "extract_bin": (q.extract_bin, view_sql.EXTRACT_BIN_SQL),
+    "split_timestamp": (q.split_timestamp, view_sql.SPLIT_TIMESTAMP_SQL),
+    "split_purge_date": (q.split_purge_date, view_sql.SPLIT_PURGE_DATE_SQL),
+    "format_rut": (q.format_rut, view_sql.FORMAT_RUT_SQL),
+    "normalize_switch_log": (q.normalize_switch_log, view_sql.NORMALIZE_SWITCH_LOG_SQL),
+    "normalize_processor": (q.normalize_processor, view_sql.NORMALIZE_PROCESSOR_SQL),
+    "normalize_ledger": (q.normalize_ledger, view_sql.NORMALIZE_LEDGER_SQL),
+    "parse_switch_log_lines": (jobs.parse_switch_log_lines, landed_sql.PARSE_SWITCH_LOG_LINES_SQL),
+    "parse_ledger_lines": (jobs.parse_ledger_lines, landed_sql.PARSE_LEDGER_LINES_SQL),
+    "parse_processor_csv": (jobs.parse_processor_csv, landed_sql.PARSE_PROCESSOR_CSV_SQL),
+    "stamp_business_date": (jobs.stamp_business_date, landed_sql.STAMP_BUSINESS_DATE_SQL),
+    "conform_csv_headers": (jobs.conform_csv_headers, landed_sql.CONFORM_CSV_HEADERS_SQL),
+    "union_cycles": (jobs.union_cycles, landed_sql.UNION_CYCLES_SQL),
+    "load_switch_log_files": (jobs.load_switch_log_files, landed_sql.LOAD_SWITCH_LOG_FILES_SQL),
 }
 
 
