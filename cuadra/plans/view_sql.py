@@ -17,7 +17,8 @@ def _rut(col: str) -> str:
             f"ELSE left({s}, length({s}) - 1) || '-' || right({s}, 1) END")
 
 
-def _flow(side: str) -> str:
+def switch_log_flow_sql(side: str) -> str:
+    """SQL text of the flow whose scope a switch-log row falls in, or NULL."""
     message = "0210" if side == "EBRA" else "0430"
     approved = f"message_type = '{message}' AND response_code = '000'"
     bin_ = "substring(destination_account, 10, 9)"
@@ -36,8 +37,8 @@ PROCESSOR_FLOW = ("CASE WHEN proc_code IN ('222123', '222234', '222345') THEN 'I
 
 # Flow of each switch-log row, or NULL.
 SWITCH_LOG_FLOW_SCOPE_SQL = (
-    f"SELECT 'EBRA' AS side, trace_id, amount, reconciliation_date, {_flow('EBRA')} AS flow FROM ebra_raw "
-    f"UNION ALL SELECT 'EBRV', trace_id, amount, reconciliation_date, {_flow('EBRV')} FROM ebrv_raw")
+    f"SELECT 'EBRA' AS side, trace_id, amount, reconciliation_date, {switch_log_flow_sql('EBRA')} AS flow FROM ebra_raw "
+    f"UNION ALL SELECT 'EBRV', trace_id, amount, reconciliation_date, {switch_log_flow_sql('EBRV')} FROM ebrv_raw")
 
 # Flow of each processor row by its process code, or NULL.
 ROUTE_PROCESSOR_CODES_SQL = f"SELECT rrn, txn_amt, proc_code, reconciliation_date, {PROCESSOR_FLOW} AS flow FROM sctef_raw"

@@ -10,7 +10,7 @@ import os
 import duckdb
 import pytest
 
-from cuadra.plans import flow_sql, jobs, view_sql
+from cuadra.plans import flow_sql, jobs, quality_sql, view_sql
 from cuadra.plans import queries as q
 from cuadra.sources import landed_sql
 
@@ -45,6 +45,21 @@ CASES = {
     "conform_csv_headers": (jobs.conform_csv_headers, landed_sql.CONFORM_CSV_HEADERS_SQL),
     "union_cycles": (jobs.union_cycles, landed_sql.UNION_CYCLES_SQL),
     "load_switch_log_files": (jobs.load_switch_log_files, landed_sql.LOAD_SWITCH_LOG_FILES_SQL),
+    "internal_sender_trace_ids": (q.internal_sender_trace_ids, quality_sql.INTERNAL_SENDER_TRACE_IDS_SQL),
+    "exclude_internal_senders": (q.exclude_internal_senders, quality_sql.EXCLUDE_INTERNAL_SENDERS_SQL),
+    "business_dates": (q.business_dates, quality_sql.BUSINESS_DATES_SQL),
+    "scan_feed_dates": (q.scan_feed_dates, quality_sql.SCAN_FEED_DATES_SQL),
+    "feed_volume_profile": (q.feed_volume_profile, quality_sql.FEED_VOLUME_PROFILE_SQL),
+    "late_delivered_rows": (q.late_delivered_rows, quality_sql.LATE_DELIVERED_ROWS_SQL),
+    "unrouted_feed_rows": (q.unrouted_feed_rows, quality_sql.UNROUTED_FEED_ROWS_SQL),
+    "quarantine_malformed_amounts": (jobs.quarantine, quality_sql.QUARANTINE_MALFORMED_AMOUNTS_SQL),
+    "parse_amount_check": (q.parse_amount_check, quality_sql.PARSE_AMOUNT_CHECK_SQL),
+    "summary_balance_check": (q.summary_balance_check, quality_sql.SUMMARY_BALANCE_CHECK_SQL),
+    "daily_match_rates": (q.daily_match_rates, quality_sql.DAILY_MATCH_RATES_SQL),
+    "monthly_control_totals": (q.monthly_control_totals, quality_sql.MONTHLY_CONTROL_TOTALS_SQL),
+    "count_written": (q.count_written, quality_sql.COUNT_WRITTEN_SQL),
+    "list_report_flows": (q.list_report_flows, quality_sql.LIST_REPORT_FLOWS_SQL),
+    "report_label": (q.report_label, quality_sql.REPORT_LABEL_SQL),
 }
 
 
