@@ -210,3 +210,40 @@ LIST_REPORT_FLOWS_SQL = f"WITH s AS ({ALL_SUMMARIES}) SELECT DISTINCT reconcilia
 # Each flow name with its report label.
 REPORT_LABEL_SQL = (f"WITH s AS ({ALL_SUMMARIES}) SELECT DISTINCT reconciliation, "
                     "upper(translate(trim(reconciliation), ' /-', '___')) AS label FROM s")
+
+
+def _keyed_outcomes() -> str:
+    return " UNION ALL ".join(f"SELECT * FROM ({flow_sql.closed_form_counts_sql(f)})" for f in flow_sql.FLOW_SIDES)
+
+
+# Unmatched rows of both sides sharing flow, date and id but no amount, from the closed form per key.
+AMOUNT_MISMATCH_CANDIDATES_SQL = f"""
+WITH k AS ({_keyed_outcomes()})
+SELECT reconciliation, reconciliation_date, id, CAST(sum(primary_only) AS BIGINT) AS primary_rows,
+       CAST(sum(counterpart_only) AS BIGINT) AS counterpart_rows,
+       CAST(sum(CAST(amount AS DECIMAL(38,0)) * primary_only) AS DECIMAL(38,0)) AS primary_amount,
+       CAST(sum(CAST(amount AS DECIMAL(38,0)) * counterpart_only) AS DECIMAL(38,0)) AS counterpart_amount,
+       CAST(sum(CAST(amount AS DECIMAL(38,0)) * counterpart_only) - sum(CAST(amount AS DECIMAL(38,0)) * primary_only)
+            AS DECIMAL(38,0)) AS difference
+FROM k GROUP BY reconciliation, reconciliation_date, id
+HAVING sum(primary_only) > 0 AND sum(counterpart_only) > 0
+   AND NOT bool_or(primary_only > 0 AND counterpart_only > 0)"""
+
+
+def _orphans(flow: str) -> str:
+    p, r, _, _ = flow_sql.FLOW_SIDES[flow]
+    return f"""SELECT '{flow}' AS reconciliation, rr.reconciliation_date, rr.id, rr.amount, rr.rn,
+       coalesce(a.n_all, 0) - coalesce(o.n_date, 0) > 0 AS original_elsewhere
+FROM (SELECT reconciliation_date, id, amount, CAST(row_number() OVER (PARTITION BY reconciliation_date, id, amount)
+             AS INTEGER) AS rn FROM ({r}) x) rr
+LEFT JOIN (SELECT reconciliation_date, id, amount, count(*) AS n_date FROM ({p}) y
+           WHERE id IS NOT NULL AND amount IS NOT NULL GROUP BY ALL) o
+  ON o.reconciliation_date = rr.reconciliation_date AND o.id = rr.id AND o.amount = rr.amount
+LEFT JOIN (SELECT id, amount, count(*) AS n_all FROM ({p}) z WHERE id IS NOT NULL AND amount IS NOT NULL GROUP BY ALL) a
+  ON a.id = rr.id AND a.amount = rr.amount
+WHERE rr.id IS NULL OR rr.amount IS NULL OR rr.rn > coalesce(o.n_date, 0)"""
+
+
+# Reversals that cancel no original on their date: ranks above the key's original count.
+ORPHAN_REVERSALS_SQL = " UNION ALL ".join(
+    _orphans(f) for f, sides in flow_sql.FLOW_SIDES.items() if sides[1] is not None)

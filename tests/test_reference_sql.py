@@ -60,6 +60,8 @@ CASES = {
     "count_written": (q.count_written, quality_sql.COUNT_WRITTEN_SQL),
     "list_report_flows": (q.list_report_flows, quality_sql.LIST_REPORT_FLOWS_SQL),
     "report_label": (q.report_label, quality_sql.REPORT_LABEL_SQL),
+    "amount_mismatch_candidates": (q.amount_mismatch_candidates, quality_sql.AMOUNT_MISMATCH_CANDIDATES_SQL),
+    "orphan_reversals": (q.orphan_reversals, quality_sql.ORPHAN_REVERSALS_SQL),
 }
 
 
