@@ -185,7 +185,9 @@ def parse_processor_csv(lines: DataFrame, raw: bool = False, strict: bool = True
     else:
         heads = heads.where(~unknown)
     csv = lines.where(F.col("file_name").startswith("SCTEF/"))
-    data = csv.join(heads, "file_name").where(F.col("line_no") != F.col("header_no"))
+    # One header row per landed file: bounded by the number of files, so it is broadcast and a very
+    # large file never gathers its lines into one join task.
+    data = csv.join(F.broadcast(heads), "file_name").where(F.col("line_no") != F.col("header_no"))
     data = data.where(trim_blanks(F.col("line")) != "")
     fields = F.split("line", ";", -1)
     width_ok = F.size(fields) <= F.size("columns")
