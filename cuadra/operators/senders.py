@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from cuadra.schemas import DATE, SENDER_ACCOUNT, SENDER_NAME, SENDER_RUT
 
@@ -72,3 +72,19 @@ class SenderList:
         return rows.where(F.col(column).isNotNull()).join(
             listed, F.col(column) == F.col("_sender_id"), "left_anti"
         )
+
+    def rejected(self, rows: DataFrame, column: str = "trace_id") -> tuple[DataFrame, Column]:
+        """Rows with a flag telling whether `NOT IN (list)` rejects their trace id.
+
+        One left join with the (broadcast when small) list, so callers can keep
+        or count rejected rows without planning the rows twice.
+        """
+        if self.size == 0:
+            return rows, F.lit(False)
+        if self.has_null:
+            return rows, F.lit(True)
+        listed = self.ids.where(F.col("trace_id").isNotNull()).select(F.col("trace_id").alias("_sender_id"))
+        if self.size <= BROADCAST_LIMIT:
+            listed = F.broadcast(listed)
+        joined = rows.join(listed, F.col(column) == F.col("_sender_id"), "left")
+        return joined, F.col(column).isNull() | F.col("_sender_id").isNotNull()

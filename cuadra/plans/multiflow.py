@@ -30,7 +30,7 @@ from cuadra.operators.matching import (
     pair_key,
 )
 from cuadra.operators.normalize import CHUNK, with_chunk
-from cuadra.operators.senders import BROADCAST_LIMIT, SenderList
+from cuadra.operators.senders import SenderList
 from cuadra.operators.summary import summarize_many
 from cuadra.plans.flows import FLOWS, PAYLOAD, FlowSpec, restrict_dates
 from cuadra.schemas import DATE, DETAIL_COLUMNS, FLOW
@@ -48,19 +48,6 @@ def _sides_by_table(specs: Sequence[FlowSpec]) -> dict[str, list[tuple[str, str,
     return out
 
 
-def _sender_flag(df: DataFrame, senders: SenderList) -> tuple[DataFrame, Column]:
-    """Rows with a flag telling whether `NOT IN (sender list)` rejects their trace id."""
-    if senders.size == 0:
-        return df, F.lit(False)
-    if senders.has_null:
-        return df, F.lit(True)
-    listed = senders.ids.where(F.col("trace_id").isNotNull()).select(F.col("trace_id").alias("_sender_id"))
-    if senders.size <= BROADCAST_LIMIT:
-        listed = F.broadcast(listed)
-    joined = df.join(listed, F.col("trace_id") == F.col("_sender_id"), "left")
-    return joined, F.col("trace_id").isNull() | F.col("_sender_id").isNotNull()
-
-
 def _normalised(feed: str, raw_id: Column, guard: Column, what: Column) -> list[Column]:
     if feed == "switch_log":
         tx_date, tx_time = split_timestamp("timestamp")
@@ -109,7 +96,7 @@ def routed_rows(tables: Mapping[str, DataFrame], specs: Sequence[FlowSpec], send
         ])
         excluded = F.lit(False)
         if any(side.exclude_internal_sender for _, _, side in sides):
-            df, excluded = _sender_flag(df, senders)
+            df, excluded = senders.rejected(df)
         routed = df.select("*", F.explode(routes).alias("_route")).where(
             F.col("_route").isNotNull() & ~(F.col("_route.exclude") & excluded))
         raw_id = F.col(id_columns[feed])

@@ -402,3 +402,43 @@ def late_delivered_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     return (_union(parts).where(F.col("_tx").isNotNull()).withColumn("lag_days", lag.cast("int"))
             .where(F.col("lag_days") >= 1).groupBy("feed", DATE, "lag_days")
             .agg(F.count(F.lit(1)).cast("long").alias("rows")))
+
+
+def sender_exclusion_impact(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per date and side: outgoing approved candidates, how many the internal-sender list removes, and their amount."""
+    senders = SenderList.from_switch_log(tables["ebra_raw"])
+    parts = []
+    for name, side in (("ebra_raw", "EBRA"), ("ebrv_raw", "EBRV")):
+        ok = S.approved_original() if side == "EBRA" else S.approved_reversal()
+        cand = tables[name].where(ok & S.outgoing()).select(F.lit(side).alias("side"), DATE, "trace_id", "amount")
+        flagged, removed = senders.rejected(cand)
+        parts.append(flagged.select("side", DATE, "amount", removed.alias("_removed")))
+    rows = _union(parts)
+    removed = F.col("_removed")
+    return rows.groupBy("side", DATE).agg(
+        F.count(F.lit(1)).cast("long").alias("candidates"),
+        F.count(F.when(removed, 1)).cast("long").alias("removed"),
+        F.sum(F.when(removed, try_amount("amount").cast(AMOUNT_TOTAL))).cast(AMOUNT_TOTAL).alias("removed_amount"))
+
+
+def reversal_lag_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Reversals with no original on their date, by days back to the latest earlier original.
+
+    Per flow, in-scope reversals and originals are first counted per (id, amount,
+    date), a partial aggregate, so a hot id costs one row per date.  A reversal
+    date's excess over that date's originals is matched with the latest earlier
+    date holding an original of the same id and amount; `lag_days` is NULL
+    when there is none.
+    """
+    rows = _keyed(flow_side_rows(tables, roles=("P", "R")))
+    per_date = rows.groupBy(FLOW, "id", "amount", DATE).agg(
+        F.count(F.when(F.col("role") == "primary", 1)).alias("_n"),
+        F.count(F.when(F.col("role") == "reversal", 1)).alias("_r"))
+    orphans = per_date.where(F.col("_r") > F.col("_n")).select(
+        FLOW, "id", "amount", F.col(DATE).alias("_rev_date"), (F.col("_r") - F.col("_n")).alias("_orphans"))
+    originals = per_date.where(F.col("_n") > 0).select(FLOW, "id", "amount", F.col(DATE).alias("_orig_date"))
+    joined = orphans.join(originals, [FLOW, "id", "amount"], "left")
+    earlier = F.when(F.col("_orig_date") < F.col("_rev_date"), F.col("_orig_date"))
+    latest = joined.groupBy(FLOW, "id", "amount", "_rev_date", "_orphans").agg(F.max(earlier).alias("_latest"))
+    lag = F.datediff("_rev_date", "_latest").cast("int")
+    return latest.groupBy(FLOW, lag.alias("lag_days")).agg(F.sum("_orphans").cast("long").alias("reversals"))

@@ -247,3 +247,33 @@ WHERE rr.id IS NULL OR rr.amount IS NULL OR rr.rn > coalesce(o.n_date, 0)"""
 # Reversals that cancel no original on their date: ranks above the key's original count.
 ORPHAN_REVERSALS_SQL = " UNION ALL ".join(
     _orphans(f) for f, sides in flow_sql.FLOW_SIDES.items() if sides[1] is not None)
+
+# Outgoing candidates per date and side, and what the internal-sender list removes.
+SENDER_EXCLUSION_IMPACT_SQL = " UNION ALL ".join(
+    f"SELECT '{side}' AS side, reconciliation_date, count(*) AS candidates, "
+    f"count(*) FILTER (WHERE removed) AS removed, "
+    f"CAST(sum(CASE WHEN removed THEN {_amount('amount')} END) AS DECIMAL(38,0)) AS removed_amount "
+    f"FROM (SELECT reconciliation_date, amount, NOT coalesce(trace_id NOT IN (SELECT trace_id FROM ebra_raw "
+    f"WHERE {SENDER}), false) AS removed FROM {table} WHERE message_type = '{message}' AND response_code = '000' "
+    f"AND destination_bank <> '0051') c GROUP BY reconciliation_date"
+    for side, table, message in (("EBRA", "ebra_raw", "0210"), ("EBRV", "ebrv_raw", "0430")))
+
+
+def _lags(flow: str) -> str:
+    p, r, _, _ = flow_sql.FLOW_SIDES[flow]
+    return f"""SELECT '{flow}' AS reconciliation, o.id, o.amount, o.reconciliation_date, o.orphans,
+       (SELECT max(y.reconciliation_date) FROM ({p}) y WHERE y.id = o.id AND y.amount = o.amount
+          AND y.reconciliation_date < o.reconciliation_date) AS latest
+FROM (SELECT x.id, x.amount, x.reconciliation_date, count(*) - coalesce(max(n.k), 0) AS orphans
+      FROM ({r}) x LEFT JOIN (SELECT id, amount, reconciliation_date, count(*) AS k FROM ({p}) z GROUP BY ALL) n
+        ON n.id = x.id AND n.amount = x.amount AND n.reconciliation_date = x.reconciliation_date
+      WHERE x.id IS NOT NULL AND x.amount IS NOT NULL GROUP BY x.id, x.amount, x.reconciliation_date) o
+WHERE o.orphans > 0"""
+
+
+# Reversals without an original on their date, by days back to the latest earlier original.
+REVERSAL_LAG_PROFILE_SQL = f"""
+SELECT reconciliation, CAST(date_diff('day', latest, reconciliation_date) AS INTEGER) AS lag_days,
+       CAST(sum(orphans) AS BIGINT) AS reversals
+FROM ({" UNION ALL ".join(_lags(f) for f, s in flow_sql.FLOW_SIDES.items() if s[1] is not None)}) l
+GROUP BY ALL"""

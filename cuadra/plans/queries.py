@@ -259,3 +259,13 @@ def feed_volume_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_delivered_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.late_delivered_rows(_tables(spark, source_dir))
+
+
+def sender_exclusion_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outgoing candidates per date and side, and what the internal-sender exclusion removes."""
+    return Q.sender_exclusion_impact(_tables(spark, source_dir))
+
+
+def reversal_lag_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reversals with no original on their date, by days back to the latest earlier original."""
+    return Q.reversal_lag_profile(_tables(spark, source_dir))

@@ -62,6 +62,8 @@ CASES = {
     "report_label": (q.report_label, quality_sql.REPORT_LABEL_SQL),
     "amount_mismatch_candidates": (q.amount_mismatch_candidates, quality_sql.AMOUNT_MISMATCH_CANDIDATES_SQL),
     "orphan_reversals": (q.orphan_reversals, quality_sql.ORPHAN_REVERSALS_SQL),
+    "sender_exclusion_impact": (q.sender_exclusion_impact, quality_sql.SENDER_EXCLUSION_IMPACT_SQL),
+    "reversal_lag_profile": (q.reversal_lag_profile, quality_sql.REVERSAL_LAG_PROFILE_SQL),
 }
 
 
