@@ -34,16 +34,18 @@ def _partition_dir(path: str, cols: list[str], values: tuple) -> str:
 
 
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
-                       requested: Iterable[tuple] = ()) -> list[tuple]:
+                       requested: Iterable[tuple] = (), present: list[tuple] | None = None) -> list[tuple]:
     """Write `df` into `path`, replacing its partitions and clearing requested empty ones.
 
     `requested` lists partition value tuples that must end up holding exactly
     the rows of `df` (none, if `df` has none).  Returns the partitions written.
     The distinct partition values are collected; they are bounded by the
-    requested dates and flows, never by the rows.
+    requested dates and flows, never by the rows.  Callers that already know
+    which partitions hold rows pass them as `present`.
     """
     spark = df.sparkSession
-    present = [tuple(r) for r in df.select(*partition_cols).distinct().collect()]
+    if present is None:
+        present = [tuple(r) for r in df.select(*partition_cols).distinct().collect()]
     if present:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_cols).parquet(path))
@@ -103,10 +105,11 @@ class Warehouse:
         for table, df in tables.items():
             df.write.mode("overwrite").partitionBy(DATE).parquet(self.staged_path(table))
 
-    def replace_staged(self, table: str, rows: DataFrame, dates: Iterable) -> list[tuple]:
-        """Replace the given business dates of a staged table with `rows`."""
+    def replace_staged(self, table: str, rows: DataFrame, dates: Iterable, present: list | None = None) -> list[tuple]:
+        """Replace the given business dates of a staged table with `rows` (`present`: dates that have rows)."""
         cols = [*STAGED_COLUMNS[table], DATE]
-        return replace_partitions(rows.select(*cols), self.staged_path(table), [DATE], [(d,) for d in dates])
+        known = None if present is None else [(d,) for d in present]
+        return replace_partitions(rows.select(*cols), self.staged_path(table), [DATE], [(d,) for d in dates], known)
 
     def replace_results(self, detail: DataFrame, summary: DataFrame, flows: Iterable[str], dates: Iterable) -> None:
         """Replace each (flow, date) of the detail, then of the summary.
