@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadra.llm.byte_pairs import round_trip_digests
 from cuadra.llm.language_codes import fit_language_model, predict_languages
 from cuadra.llm.pairwise_quality import fit_quality_model, score_quality
 from cuadra.llm.repetition import repetition_report
@@ -40,3 +43,9 @@ def pairwise_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     model = fit_quality_model(docs, labels.where(fold("doc_id", 3) != 1))
     return score_quality(docs, model).select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", "predicted")
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of every document, with digests of its ids and of the text they decode to."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return round_trip_digests(_table(spark, folder, "documents"), vocabulary)

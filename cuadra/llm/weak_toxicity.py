@@ -22,10 +22,13 @@ from cuadra.llm.spans import BYTE_VALUES, Block, blocks, range_hash, rolling_pre
 #: A term is a whole word (0) or the first so many bytes of a longer one, in lower case.
 LEXICON, PATTERNS = 0, (5, 7)
 BUCKETS = 1 << 18
-#: How many terms the classifier weighs, and how many of them vote.
-TERMS, VOTERS = 2_000, 300
-#: Fewest toxic texts that must hold a voter's term, and how much likelier it must be in them.
-SUPPORT, LIFT = 4, 8.0
+#: Most terms that vote. A voter must be so many times likelier in toxic texts, and its evidence
+#: (toxic texts that hold it, times the logarithm of that ratio) must be beyond chance.
+VOTERS, LIFT, EVIDENCE = 400, 8.0, 15.0
+#: How much a voter's silence counts beside its vote: a text in one language can't hold another's words.
+SILENCE = 0.5
+#: Penalty on the classifier's squared weights.
+PENALTY = 0.1
 
 LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 IS_LETTER = np.zeros(256, bool)
@@ -58,43 +61,48 @@ def held(block: Block, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return pairs // len(place), pairs % len(place)
 
 
-def label_model(votes: np.ndarray, prior: float, steps: int = 50) -> np.ndarray:
+def label_model(votes: np.ndarray, seen_toxic: np.ndarray, seen_clean: np.ndarray, prior: float, steps: int = 50) -> np.ndarray:
     """The probability of each text being toxic, from a texts x voters matrix of votes.
 
     Expectation and maximisation alternate between the texts' probabilities and each voter's
-    rates on toxic and clean texts. Voters that agree with others more than these rates explain
-    share their weight, so that one term counted in several forms is not several witnesses.
+    rates on toxic and clean texts. The rates seen at the choice of the voters count as much as
+    the votes, which keeps the largest language from taking the toxic class for itself. Voters
+    that agree with others more than these rates explain share their weight, so that one word
+    counted in several forms is not several witnesses.
     """
-    votes = votes.astype(np.float64)
-    likely = np.where(votes.sum(1) > 0, 0.9, 0.01)
-    weight = np.ones(votes.shape[1])
+    votes, held = votes.astype(np.float64), len(votes)
+    toxic, clean, weight = seen_toxic, seen_clean, np.ones(votes.shape[1])
+    likely = np.full(held, prior)
     for step in range(steps):
-        toxic = (likely @ votes + 0.1) / (likely.sum() + 1)
-        clean = np.minimum(((1 - likely) @ votes + 0.01) / ((1 - likely).sum() + 1), toxic)
-        if step in (5, 15):
-            rest = (votes - np.outer(likely, toxic) - np.outer(1 - likely, clean)) / np.sqrt(len(votes))
-            spread = np.sqrt((rest**2).sum(0)) + 1e-9
-            weight = 1 / np.clip((rest.T @ rest) / np.outer(spread, spread), 0, 1).sum(0)
         fired, silent = np.log(toxic / clean), np.log((1 - toxic) / (1 - clean))
+        silent *= SILENCE
         odds = np.log(prior / (1 - prior)) + votes @ (weight * (fired - silent)) + (weight * silent).sum()
         before, likely = likely, 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        if step > 15 and np.abs(before - likely).max() < 1e-4:
+        if step > 5 and np.abs(before - likely).max() < 1e-4:
             break
+        n_toxic = likely.sum()
+        toxic = (likely @ votes + held * prior * seen_toxic) / (n_toxic + held * prior)
+        clean = ((1 - likely) @ votes + held * (1 - prior) * seen_clean) / (held - n_toxic + held * (1 - prior))
+        if step in (0, 5):
+            rest = votes - np.outer(likely, toxic) - np.outer(1 - likely, clean)
+            spread = np.sqrt((rest**2).sum(0)) + 1e-9
+            weight = 1 / (np.clip((rest.T @ rest) / np.outer(spread, spread), 0, 1) ** 2).sum(0)
     return likely
 
 
-def fit_linear(text: np.ndarray, term: np.ndarray, target: np.ndarray, n_terms: int, steps: int = 300, rate: float = 1.0) -> tuple[np.ndarray, float]:
-    """Weights of the terms and a bias, by logistic loss against the texts' probabilities."""
-    weights, bias, speed = np.zeros(n_terms), 0.0, np.full(n_terms, 1e-8)
-    often = np.maximum(np.bincount(term, minlength=n_terms), 1)
+def fit_linear(votes: np.ndarray, target: np.ndarray, steps: int = 30) -> tuple[np.ndarray, float]:
+    """Weights of the terms and a bias, by logistic loss against the texts' probabilities (Newton's method)."""
+    rows = np.hstack([votes.astype(np.float64), np.ones((len(votes), 1))])
+    penalty = np.append(np.full(votes.shape[1], PENALTY), 1e-6)
+    weights = np.zeros(rows.shape[1])
     for _ in range(steps):
-        chance = 1 / (1 + np.exp(-np.clip(bias + np.bincount(text, weights[term], len(target)), -30, 30)))
-        error = target - chance
-        slope = np.bincount(term, error[text], n_terms) / np.sqrt(often) - 0.01 * weights
-        speed += slope**2
-        weights += rate * slope / np.sqrt(speed)
-        bias += error.mean() * 4
-    return weights, bias
+        chance = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
+        curve = (rows * (chance * (1 - chance))[:, None]).T @ rows + np.diag(penalty)
+        step = np.linalg.solve(curve, rows.T @ (target - chance) - penalty * weights)
+        weights += step
+        if np.abs(step).max() < 1e-5:
+            break
+    return weights[:-1], float(weights[-1])
 
 
 @dataclass
@@ -134,34 +142,29 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, sample: int = 20_000,
         yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, total[:, used])], ["term", "clean", "toxic"])
 
     counts = rows.mapInArrow(count, "term long, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    counts = counts.where(F.col("clean") + F.col("toxic") >= SUPPORT).toPandas().sort_values("term")
-    sizes = counts[counts["term"] == BUCKETS]
-    if not len(sizes) or not sizes["toxic"].iloc[0] or not sizes["clean"].iloc[0]:
+    sizes = counts.where(F.col("term") == BUCKETS).first()
+    if not sizes or not sizes["toxic"] or not sizes["clean"]:
         return None
-    n_toxic, n_clean = int(sizes["toxic"].iloc[0]), int(sizes["clean"].iloc[0])
-    found = counts[counts["term"] < BUCKETS]
-    in_toxic, in_clean = (found["toxic"] + 0.1) / (n_toxic + 1), (found["clean"] + 0.1) / (n_clean + 1)
-    found = found.assign(lift=in_toxic / in_clean, gain=(in_toxic - in_clean).abs() / np.sqrt(in_clean + in_toxic))
-    found["votes"] = (found["lift"] >= LIFT) & (found["toxic"] >= SUPPORT)
-    found = found.sort_values(["votes", "gain", "term"], ascending=[False, False, True]).head(TERMS)
-    n_voters = min(int(found["votes"].sum()), VOTERS)
-    if not n_voters:
+    in_toxic, in_clean = (F.col("toxic") + 0.5) / (sizes["toxic"] + 1), (F.col("clean") + 0.5) / (sizes["clean"] + 1)
+    rated = counts.where(F.col("term") < BUCKETS).select("term", in_toxic.alias("in_toxic"), in_clean.alias("in_clean"), (F.col("toxic") * F.log(in_toxic / in_clean)).alias("evidence"))
+    voters = rated.where((F.col("evidence") >= EVIDENCE) & (F.col("in_toxic") >= LIFT * F.col("in_clean"))).orderBy(F.desc("evidence"), "term").limit(VOTERS).toPandas()
+    if not len(voters):
         return None
     place = np.full(BUCKETS, -1)
-    place[found["term"]] = np.arange(len(found))
+    place[voters["term"]] = np.arange(len(voters))
 
     def vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(0)):
                 text, term = held(block, place)
-                yield pa.RecordBatch.from_arrays([pa.array(np.split(term, np.searchsorted(text, np.arange(1, len(block)))), pa.list_(pa.int64()))], ["terms"])
-
-    lists = rows.mapInArrow(vote, "terms array<long>").toPandas()["terms"].map(tuple).sort_values()  # tasks end in any order
-    text, term = np.repeat(np.arange(len(lists)), lists.map(len)), np.array([t for x in lists for t in x], np.int64)
-    votes = np.zeros((len(lists), n_voters), np.float32)
-    votes[text[term < n_voters], term[term < n_voters]] = 1
-    likely = label_model(votes, n_toxic / (n_toxic + n_clean))
-    return ToxicityModel(place, *fit_linear(text, term, likely, len(found)))
+                votes = np.zeros((len(block), len(voters)), np.uint8)
+                votes[text, term] = 1
+                yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in np.packbits(votes, axis=1)], pa.binary())], ["votes"])
+
+    packed = sorted(bytes(row["votes"]) for row in rows.mapInArrow(vote, "votes binary").collect())  # tasks end in any order
+    votes = np.unpackbits(np.frombuffer(b"".join(packed), np.uint8).reshape(len(packed), -1), axis=1, count=len(voters))
+    likely = label_model(votes, voters["in_toxic"].to_numpy(), voters["in_clean"].to_numpy(), sizes["toxic"] / (sizes["toxic"] + sizes["clean"]))
+    return ToxicityModel(place, *fit_linear(votes, likely))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
