@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cuadra.llm.byte_pairs import round_trip_digests
 from cuadra.llm.language_codes import fit_language_model, predict_languages
+from cuadra.llm.near_duplicates import near_duplicate_classes
 from cuadra.llm.pairwise_quality import fit_quality_model, score_quality
 from cuadra.llm.repetition import repetition_report
 from cuadra.llm.sampling import fold
@@ -49,3 +50,8 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text they decode to."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return round_trip_digests(_table(spark, folder, "documents"), vocabulary)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document, named by its least doc_id."""
+    return near_duplicate_classes(_table(spark, folder, "documents"))

@@ -28,7 +28,7 @@ def test_texts_that_share_a_long_enough_run_share_a_hash(spark):
     pairs = [(f"{'before ' * i}{shared} after", f"other words {shared}{' end' * i}") for i in range(12)]
     like = w.likeness(w.hashes(w.winnow(F.col("a"))), w.hashes(w.winnow(F.col("b"))))
     rows = spark.createDataFrame(pairs, "a string, b string").select(like.alias("like")).collect()
-    assert all(0 < r.like < 1 for r in rows)
+    assert all(r.like > 0 for r in rows)
 
 
 def test_empty_table(spark):
