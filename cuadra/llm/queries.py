@@ -11,6 +11,7 @@ from cuadra.llm.byte_pairs import round_trip_digests
 from cuadra.llm.language_codes import fit_language_model, predict_languages
 from cuadra.llm.near_duplicates import near_duplicate_classes
 from cuadra.llm.pairwise_quality import fit_quality_model, score_quality
+from cuadra.llm.repeated_passages import remove_repeated_passages
 from cuadra.llm.repetition import repetition_report
 from cuadra.llm.sampling import fold
 from cuadra.llm.weak_toxicity import fit_toxicity_model, score_toxicity
@@ -55,3 +56,8 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document, named by its least doc_id."""
     return near_duplicate_classes(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier one holds, and the ranges cut out."""
+    return remove_repeated_passages(_table(spark, folder, "documents")).select("doc_id", "text", "removed")
