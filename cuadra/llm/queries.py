@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cuadra.llm.byte_pairs import round_trip_digests
 from cuadra.llm.language_codes import fit_language_model, predict_languages
+from cuadra.llm.length_buckets import pack_by_length
 from cuadra.llm.near_duplicates import near_duplicate_classes
 from cuadra.llm.pairwise_quality import fit_quality_model, score_quality
 from cuadra.llm.repeated_passages import remove_repeated_passages
@@ -61,3 +62,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier one holds, and the ranges cut out."""
     return remove_repeated_passages(_table(spark, folder, "documents")).select("doc_id", "text", "removed")
+
+
+def length_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's sequences with the batch that each belongs to."""
+    return pack_by_length(_table(spark, folder, "documents"))
