@@ -7,31 +7,28 @@ from pyspark.sql import functions as F
 
 from cuadra.llm.length_buckets import pack_by_length
 from cuadra.llm.near_duplicates import near_duplicate_classes
-from cuadra.llm.pairwise_quality import fit_quality_model, score_quality
+from cuadra.llm.pairwise_quality import features, fit_quality_model
 from cuadra.llm.repeated_passages import remove_repeated_passages
-from cuadra.llm.repetition import repetition_report
+from cuadra.llm.repetition import measure, verdicts
 from cuadra.llm.scratch import stored
-
-
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose ids are in kept, all their columns as they were."""
-    return docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi")
+from cuadra.llm.spans import keep_texts
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that score above the threshold of a model fitted on the labelled ones."""
     model = fit_quality_model(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return _only(docs, score_quality(docs, model).where("predicted = 1"))
+    return keep_texts(docs, lambda block: model.score(features(block)) >= 0.5) if model else docs
 
 
 def keep_varied(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that don't repeat themselves too much."""
-    return _only(docs, repetition_report(docs).where("kept"))
+    return keep_texts(docs, lambda block: verdicts(measure(block))[1])
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document of the least id from each class of near duplicates."""
-    return _only(docs, near_duplicate_classes(docs).where("doc_id = class_id"))
+    """The document of the least id from each class of near duplicates; ids tell documents apart."""
+    first = near_duplicate_classes(docs).where("doc_id <=> class_id").select(F.col("class_id").alias("first_id")).distinct()
+    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,13 +7,14 @@ Texts must be separated, not joined: no word, line or window reaches from one te
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 BLOCK_BYTES = 1 << 18
 
@@ -155,6 +156,19 @@ def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
         first = last
 
 
+def keep_texts(docs: DataFrame, keep: Callable[[Block], np.ndarray], text_col: str = "text") -> DataFrame:
+    """The rows of docs whose texts keep() accepts, with all their columns and without a shuffle."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            accepted = [keep(block) for block in blocks(batch.column(docs_columns.index(text_col)))]
+            if accepted:
+                yield batch.filter(pa.array(np.concatenate(accepted)))
+
+    docs_columns = docs.columns
+    return docs.mapInArrow(run, docs.schema)
+
+
 def repeated(groups: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per item: whether an earlier item of its group has its hash, and whether any other has."""
     keys = mix(hashes ^ mix(groups.astype(np.uint64) + np.uint64(1)))
