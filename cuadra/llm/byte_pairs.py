@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -24,7 +25,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Up to this many bytes a piece is merged directly.
 LEAF = 24
 #: Pieces and pairs whose encodings a task remembers before it begins anew.
-REMEMBERED = 200_000
+REMEMBERED = 300_000
 
 Tokens = tuple[bytes, ...]
 
@@ -34,25 +35,45 @@ def load_ranks(text: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in text.splitlines() if line)}
 
 
+class _Remembered(dict):
+    """Values made on first use and kept, except for long keys, until there are too many."""
+
+    def __init__(self, make: Callable[[str], object]) -> None:
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, key: str) -> object:
+        value = self.make(key)
+        if len(key) <= 100:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[key] = value
+        return value
+
+
 class BytePairs:
     """Encodes and decodes texts by the ranks of a byte-level vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         self.ranks, self.split = ranks, regex.compile(pattern)
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.pieces: dict[str, tuple[list[int], str]] = {}
+        self.pieces = _Remembered(lambda piece: " ".join([str(ranks[t]) for t in self.encode_piece(piece.encode())]))
+        self.decoded = _Remembered(lambda ids: self.decode(map(int, ids.split())))
         self.pairs: dict[tuple[bytes, bytes], bool] = {}
 
     def merge(self, data: bytes) -> Tokens:
         """Merge the neighbours of lowest rank, the leftmost first, until no two of them form a token."""
-        if data in self.ranks:
-            return (data,)
         parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, i = min((self.ranks.get(parts[i] + parts[i + 1], len(self.ranks) * 2), i) for i in range(len(parts) - 1))
-            if rank >= len(self.ranks) * 2:
-                break
+        rank, never = self.ranks.get, len(self.ranks)
+        ranks = [rank(a + b, never) for a, b in zip(parts, parts[1:], strict=False)]
+        while ranks and (least := min(ranks)) < never:
+            i = ranks.index(least)
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank(parts[i - 1] + parts[i], never)
+            if i < len(ranks):
+                ranks[i] = rank(parts[i] + parts[i + 1], never)
         return tuple(parts)
 
     def fits(self, left: Tokens, right: Tokens) -> bool:
@@ -80,6 +101,8 @@ class BytePairs:
 
     def encode_piece(self, data: bytes) -> Tokens:
         """The tokens of one piece: leaves of a few bytes are merged, then joined pair by pair."""
+        if data in self.ranks:
+            return (data,)
         level = [self.merge(data[i : i + LEAF]) for i in range(0, len(data), LEAF)]
         while len(level) > 1:
             level = [self.join(*level[i : i + 2]) if i + 1 < len(level) else level[i] for i in range(0, len(level), 2)]
@@ -87,25 +110,23 @@ class BytePairs:
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text; special tokens in it are ordinary text."""
-        return [i for piece in self.split.findall(text) for i in self.known(piece)[0]]
-
-    def known(self, piece: str) -> tuple[list[int], str]:
-        """The ids of a piece, as numbers and as text."""
-        found = self.pieces.get(piece)
-        if found is None:
-            if len(self.pieces) >= REMEMBERED:
-                self.pieces.clear()
-            ids = [self.ranks[t] for t in self.encode_piece(piece.encode())]
-            found = ids, " ".join(map(str, ids))
-            if len(piece) <= 64:
-                self.pieces[piece] = found
-        return found
+        return [int(i) for ids in self.encode_pieces(text) for i in ids.split()]
+
+    def encode_pieces(self, text: str) -> list[str]:
+        """For each piece of a text its ids, written as decimal numbers with spaces between."""
+        return list(map(self.pieces.__getitem__, self.split.findall(text)))
 
     def decode(self, ids: Iterable[int]) -> bytes:
         """The bytes that ids stand for; concatenation is the whole join, so it is done at once."""
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
+@lru_cache(maxsize=1)
+def _coder(vocabulary: str) -> BytePairs:
+    """A worker's coder, which remembers pieces from one task to the next."""
+    return BytePairs(load_ranks(vocabulary))
+
+
 def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_tokens, ids) for each row of docs, without a shuffle; NULL counts as an empty text.
 
@@ -126,11 +147,11 @@ def round_trip_digests(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
     def rows(coder: BytePairs, batch: pa.RecordBatch) -> list[pa.Array]:
         sizes, ids_hex, text_hex = [], [], []
         for text in batch.column(1).to_pylist():
-            found = list(map(coder.known, coder.split.findall(text or "")))
-            ids = [i for piece, _ in found for i in piece]
-            sizes.append(len(ids))
-            ids_hex.append(hashlib.sha256(" ".join([shown for _, shown in found]).encode()).hexdigest())
-            text_hex.append(hashlib.sha256(coder.decode(ids)).hexdigest())
+            pieces = coder.encode_pieces(text or "")
+            ids = " ".join(pieces)
+            sizes.append(ids.count(" ") + bool(ids))
+            ids_hex.append(hashlib.sha256(ids.encode()).hexdigest())
+            text_hex.append(hashlib.sha256(b"".join(map(coder.decoded.__getitem__, pieces))).hexdigest())
         return [pa.array(sizes, pa.int64()), pa.array(ids_hex), pa.array(text_hex)]
 
     return _over_batches(docs, vocabulary, id_col, text_col, rows, ["n_tokens long", "ids_sha256 string", "decoded_sha256 string"])
@@ -142,7 +163,7 @@ def _over_batches(docs: DataFrame, vocabulary: str, id_col: str, text_col: str,
     names = [id_col, *(c.split()[0] for c in columns)]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = BytePairs(load_ranks(shared.value))
+        coder = _coder(shared.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 200):
                 part = batch.slice(start, 200)
