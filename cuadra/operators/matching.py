@@ -43,9 +43,8 @@ def classify(primary: DataFrame, counterpart: DataFrame, reversals: DataFrame |
     for the local numbering; piece counts and offsets are small tables that
     join back on exactly those columns.
 
-    The sides must be read from files (staged tables, or a checkpoint): the
-    chunk is the input split a row was read from, which both branches of the
-    plan, and any recomputed task, then see alike.
+    The chunk follows from where a row is stored, so both branches of the plan,
+    and any recomputed task, see it alike.
 
     `group` names extra key columns (such as the flow) that partition the
     matching, so several reconciliations run in one plan; `renumber_after_reversal`

@@ -5,13 +5,15 @@ canonical columns.  The strict amount cast is guarded by the same scope test,
 so a malformed amount on an out-of-scope row can never fail the job, whatever
 order the optimizer evaluates predicates in.
 
-`CHUNK` records the input partition a row was read from.  The duplicate
-ranking uses it to split a hot key into bounded pieces (see `ranking`), so it is
-taken right after the scan, before any shuffle could gather a hot key.
+`CHUNK` names the stretch of a file a row was read from.  The duplicate
+ranking uses it to split a hot key into bounded pieces (see `ranking`).  It
+depends on the stored file alone, so every scan of a plan, and any repeated
+task, gives a row the same chunk however the work is divided.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, functions as F
 
 from cuadra.functions import format_rut, parse_amount, short_id, split_purge_date, split_timestamp, strip_zeros
@@ -19,6 +21,10 @@ from cuadra.schemas import CANONICAL_COLUMNS, DATE
 
 CHUNK = "_chunk"
 
+# Rows of a file in one chunk, and chunks of rows that come from no file.
+CHUNK_ROWS = 1_000_000
+CONTENT_CHUNKS = 256
+
 ID_RULES = {"strip": strip_zeros, "short": short_id}
 
 
@@ -28,8 +34,17 @@ def _scoped(df: DataFrame, scope: Column | None) -> tuple[DataFrame, Column]:
 
 
 def with_chunk(df: DataFrame) -> DataFrame:
-    """Tag rows with the partition they were read in (kept by later projections)."""
-    return df if CHUNK in df.columns else df.withColumn(CHUNK, F.spark_partition_id())
+    """Tag rows with their stretch of the file they are stored in (kept by later projections).
+
+    Rows that come from no file are divided by a hash of their values instead.
+    """
+    if CHUNK in df.columns:
+        return df
+    stretch = F.floor(F.col("_metadata.row_index") / CHUNK_ROWS)
+    try:
+        return df.select("*", F.xxhash64("_metadata.file_path", stretch).alias(CHUNK))
+    except AnalysisException:
+        return df.select("*", F.pmod(F.xxhash64(*df.columns), F.lit(CONTENT_CHUNKS)).alias(CHUNK))
 
 
 def _keep(df: DataFrame, extra: tuple[str, ...]) -> list[str]:

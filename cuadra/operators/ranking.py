@@ -5,8 +5,8 @@ one task.  Feeds hold hot keys (the unset trace id, a busy account, repeated
 copies), so one group may hold a large share of all rows.  The rank is
 therefore computed in two levels:
 
-1. every row carries the input partition it was read from (`CHUNK`); a
-   `(key, chunk)` piece is never larger than one input split;
+1. every row carries the stretch of the file it is stored in (`CHUNK`); a
+   `(key, chunk)` piece is never larger than one stretch;
 2. rows are numbered inside their piece, ordered by payload;
 3. piece sizes are counted with a partial aggregate (map-side combine), and a
    window over the small count table turns them into each piece's offset;

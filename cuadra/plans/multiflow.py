@@ -14,7 +14,8 @@ expressions keyed on the flow.  Results equal the per-flow plans of `flows`.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -87,6 +88,8 @@ def routed_rows(tables: Mapping[str, DataFrame], specs: Sequence[FlowSpec], send
         if not sides:
             continue
         df = with_chunk(tables[table])
+        if all(side.scope is not None for _, _, side in sides):  # reaches the Parquet scan
+            df = df.where(reduce(or_, (side.scope() for _, _, side in sides)))
         feed = sides[0][2].feed
         routes = F.array(*[
             F.when(F.coalesce(side.scope(), F.lit(False)) if side.scope is not None else F.lit(True), F.expr(
