@@ -26,7 +26,7 @@ from cuadra.functions.columns import (
 def register_sql_functions(spark) -> None:
     """Register `format_chilean_rut(text)` as a temporary SQL function of the session."""
     spark.sql(
-        "CREATE OR REPLACE TEMPORARY FUNCTION format_chilean_rut(raw_rut STRING) "
+        "CREATE OR REPLACE TEMPORARY FUNCTION format_chilean_rut(value STRING) "
         f"RETURNS STRING RETURN {FORMAT_RUT_SQL}"
     )
 

@@ -90,6 +90,10 @@ def split_purge_date(c) -> tuple[Column, Column]:
     return date, time
 
 
+# A tax id without its leading zeros: everything but the last character, and the last one.
+RUT_PARTS, RUT_SHOWN = "(?s)^(.+)(.)$", "$1-$2"
+
+
 def format_rut(c) -> Column:
     """Tax id as body, '-', check character.
 
@@ -98,24 +102,12 @@ def format_rut(c) -> Column:
     There is no checksum, trimming or case change.
     """
     c = _col(c)
-    s = strip_zeros(c)
-    n = F.length(s)
-    return (
-        F.when(c.isNull() | (F.btrim(c) == ""), F.lit(None).cast("string"))
-        .when(n < 2, s)
-        .otherwise(F.concat(F.substring(s, F.lit(1), n - 1), F.lit("-"), F.substring(s, -1, 1)))
-    )
+    return F.when(F.btrim(c) != "", F.regexp_replace(strip_zeros(c), RUT_PARTS, RUT_SHOWN))
 
 
-# SQL body of format_rut, for SQL users of the session.  Spark SQL's two-argument
-# ltrim takes the trim characters first, so the portable TRIM(LEADING ...) form is used.
-FORMAT_RUT_SQL = """
-CASE
-  WHEN raw_rut IS NULL OR btrim(raw_rut) = '' THEN NULL
-  WHEN length(trim(LEADING '0' FROM raw_rut)) < 2 THEN trim(LEADING '0' FROM raw_rut)
-  ELSE concat(substring(trim(LEADING '0' FROM raw_rut), 1, length(trim(LEADING '0' FROM raw_rut)) - 1),
-              '-', substring(trim(LEADING '0' FROM raw_rut), -1, 1))
-END
+# format_rut as the body of an SQL function of `value`.
+FORMAT_RUT_SQL = f"""
+CASE WHEN btrim(value) <> '' THEN regexp_replace(trim(LEADING '0' FROM value), '{RUT_PARTS}', '{RUT_SHOWN}') END
 """
 
 

@@ -93,8 +93,3 @@ def summarize_many(classified: DataFrame, reversals: DataFrame | None, specs) ->
         .select(FLOW, DATE, "status", F.col("total").cast("long").alias("total"),
                 F.col("amount").cast(AMOUNT_TOTAL).alias("amount"), F.col("ord").cast("int").alias("ord"))
     )
-
-
-def order_summary(summary: DataFrame) -> DataFrame:
-    """Summary rows in report order: flow, date, then stage ordinal."""
-    return summary.orderBy(FLOW, DATE, "ord")

@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cuadra.plans import ingest as I
-from cuadra.plans.pipeline import run_date_range
+from cuadra.plans.pipeline import STAGES, run_date_range
 from cuadra.plans.quality import quarantine_malformed_amounts, reconcile_all
 from cuadra.schemas import DETAIL_COLUMNS
 from cuadra.session import new_work_dir
 from cuadra.sinks import reports as R
 from cuadra.sinks.store import Warehouse
 from cuadra.sources import landed as L
-from cuadra.sources.staged import read_staged_tables, read_table
+from cuadra.sources.staged import STAGED_TABLES, read_staged_tables, read_table
 
 
 def lines_of(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -27,10 +27,10 @@ def lines_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "feed_lines").select("file_name", "line_no", "line")
 
 
-def seeded_warehouse(spark: SparkSession, source_dir: str, purpose: str) -> Warehouse:
-    """A new warehouse holding a copy of the folder's staged tables."""
+def seeded_warehouse(spark: SparkSession, source_dir: str, purpose: str, names=STAGED_TABLES) -> Warehouse:
+    """A new warehouse holding a copy of the folder's staged tables, or of some of them."""
     warehouse = Warehouse(spark, new_work_dir(spark, purpose))
-    warehouse.import_staged(read_staged_tables(spark, source_dir))
+    warehouse.import_staged(read_staged_tables(spark, source_dir, names))
     return warehouse
 
 
@@ -67,7 +67,7 @@ def union_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- loads ----------------------------------------------------------------------
 
 def _load(spark: SparkSession, source_dir: str, targets) -> DataFrame:
-    warehouse = seeded_warehouse(spark, source_dir, "load")
+    warehouse = seeded_warehouse(spark, source_dir, "load", targets)
     I.load_landed_files(warehouse, lines_of(spark, source_dir), targets)
     return I.with_target(warehouse.staged_tables(), targets)
 
@@ -127,11 +127,15 @@ def consolidate_all_detail(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- the date-range job ---------------------------------------------------------
 
 def reconcile_date_range(spark: SparkSession, source_dir: str, start: str = "2025-10-30",
-                         end: str = "2025-11-02") -> DataFrame:
-    """Load, reconcile and report [start, end]; the stored control totals of the range."""
+                         end: str = "2025-11-02", stages=STAGES, malformed: str = "quarantine") -> DataFrame:
+    """Load, reconcile and report [start, end]; the stored control totals of the range.
+
+    Each stage can be left out.  Landed rows with malformed amounts are set
+    aside, or fail their flow with `malformed="keep"`.
+    """
     warehouse = seeded_warehouse(spark, source_dir, "run")
     result = run_date_range(spark, warehouse, f"{warehouse.root}/reports", start, end,
-                            lines=lines_of(spark, source_dir))
+                            lines=lines_of(spark, source_dir), stages=stages, malformed=malformed)
     return result.summary
 
 

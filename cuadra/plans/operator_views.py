@@ -215,8 +215,3 @@ def parse_amount_check(tables: Mapping[str, DataFrame]) -> DataFrame:
 def scan_feed_dates(tables: Mapping[str, DataFrame], start, end) -> DataFrame:
     from cuadra.sources.staged import scan_by_date
     return scan_by_date(tables["ebra_raw"], start, end)
-
-
-def keep_columns(df: DataFrame, names) -> DataFrame:
-    return df.select(*[c for c in names if c in df.columns])
-

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cuadra.plans.flows import FLOWS
 from cuadra.plans.ingest import load_landed_files
+from cuadra.plans.multiflow import MultiFlowResult
 from cuadra.plans.quality import reconcile_all
 from cuadra.schemas import DATE, FLOW
 from cuadra.sinks import reports as R
@@ -75,9 +76,16 @@ def store_results(warehouse: Warehouse, dates: list, flows: Iterable[str] = tupl
         results = reconcile_all(warehouse.staged_tables(), flows=flows, dates=dates)
     else:
         results = reconcile_all(warehouse.staged_tables(), start, end, flows)
+    replace_flow_results(warehouse, results, flows, dates)
+
+
+def replace_flow_results(warehouse: Warehouse, results: MultiFlowResult, flows: Iterable[str], dates: Iterable) -> None:
+    """Write the detail and then the control totals of planned flows, classifying their rows once."""
     results.classified = results.classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        warehouse.replace_results(results.detail, results.summary, flows, dates)
+        outcomes = {label for f in flows for label in (
+            FLOWS[f].matched_label, FLOWS[f].primary_only_label, FLOWS[f].counterpart_only_label)}
+        warehouse.replace_results(results.detail, results.summary, flows, dates, outcomes)
     finally:
         results.classified.unpersist()
 

@@ -251,8 +251,6 @@ def approx_amount_quantiles(detail: DataFrame, accuracy: int = 10000) -> DataFra
 # Feed-level checks
 # ----------------------------------------------------------------------------
 
-ROLE_NAMES = {"P": "primary", "R": "reversal", "C": "counterpart"}
-
 
 def flow_side_rows(tables: Mapping[str, DataFrame], roles=("P", "R", "C")) -> DataFrame:
     """Normalised in-scope rows of every flow side, with `reconciliation` and `role`.

@@ -2,8 +2,8 @@
 
 A folder holds the staged feed tables (`ebra_raw`, `ebrv_raw`, `sctef_raw`,
 `rdap_1172_raw`, `rdap_1178_raw`) and, for the file-loading jobs, the
-`feed_lines` table of landed file lines.  Every function returns a lazy
-DataFrame; nothing is collected.
+`feed_lines` table of landed file lines.  The flow queries store their results
+by business date and flow and return the stored rows; the others are lazy plans.
 """
 
 from __future__ import annotations
@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from cuadra.plans import operator_views as V
 from cuadra.plans import quality as Q
 from cuadra.plans.flows import FLOWS, INCOMING_EFT, reconcile
+from cuadra.plans.pipeline import replace_flow_results
 from cuadra.schemas import DATE
+from cuadra.session import new_work_dir
+from cuadra.sinks.store import Warehouse
 from cuadra.sources.staged import read_staged_tables
 
 
@@ -21,47 +24,50 @@ def _tables(spark: SparkSession, source_dir: str):
     return read_staged_tables(spark, source_dir)
 
 
-def _flow(spark: SparkSession, source_dir: str, name: str):
-    return reconcile(FLOWS[name], _tables(spark, source_dir))
+def _flow(spark: SparkSession, source_dir: str, name: str) -> Warehouse:
+    """A new warehouse with the stored detail and control totals of one flow over all dates."""
+    warehouse = Warehouse(spark, new_work_dir(spark, "flow"))
+    replace_flow_results(warehouse, Q.reconcile_all(_tables(spark, source_dir), flows=[name]), [name], [])
+    return warehouse
 
 
 # --- the four flows ---------------------------------------------------------
 
 def incoming_eft_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     """Incoming transfers: switch-log originals net of reversals against processor rows."""
-    return _flow(spark, source_dir, "INCOMING EFT").detail
+    return _flow(spark, source_dir, "INCOMING EFT").read_detail()
 
 
 def incoming_eft_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily control totals of the incoming transfer reconciliation."""
-    return _flow(spark, source_dir, "INCOMING EFT").summary
+    return _flow(spark, source_dir, "INCOMING EFT").read_summary()
 
 
 def incoming_payments_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     """Incoming payments: switch-log payment originals net of reversals against the 1172 ledger."""
-    return _flow(spark, source_dir, "INCOMING PAYMENTS").detail
+    return _flow(spark, source_dir, "INCOMING PAYMENTS").read_detail()
 
 
 def incoming_payments_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _flow(spark, source_dir, "INCOMING PAYMENTS").summary
+    return _flow(spark, source_dir, "INCOMING PAYMENTS").read_summary()
 
 
 def internal_payments_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     """Internal payments: processor payment rows against the 1178 ledger, no reversals."""
-    return _flow(spark, source_dir, "INTERNAL PAYMENTS").detail
+    return _flow(spark, source_dir, "INTERNAL PAYMENTS").read_detail()
 
 
 def internal_payments_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _flow(spark, source_dir, "INTERNAL PAYMENTS").summary
+    return _flow(spark, source_dir, "INTERNAL PAYMENTS").read_summary()
 
 
 def outgoing_eft_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     """Outgoing transfers without the internal sender, net of reversals, against processor rows."""
-    return _flow(spark, source_dir, "OUTGOING EFT").detail
+    return _flow(spark, source_dir, "OUTGOING EFT").read_detail()
 
 
 def outgoing_eft_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _flow(spark, source_dir, "OUTGOING EFT").summary
+    return _flow(spark, source_dir, "OUTGOING EFT").read_summary()
 
 
 def incoming_eft_renumbered_detail(spark: SparkSession, source_dir: str) -> DataFrame:

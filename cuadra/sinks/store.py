@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from cuadra.schemas import DATE, DETAIL_SCHEMA, FLOW, STAGED_COLUMNS, SUMMARY_SCHEMA, staged_schema
 from cuadra.sources.staged import LazyTables, path_exists
@@ -47,7 +47,9 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
     if present is None:
         present = [tuple(r) for r in df.select(*partition_cols).distinct().collect()]
     if present:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Gathers each partition's rows in a few tasks, so that it has a few files; large ones are split.
+        gathered = df.hint("rebalance", *(F.col(c) for c in partition_cols))
+        (gathered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_cols).parquet(path))
     data_schema = T.StructType([f for f in df.schema.fields if f.name not in partition_cols])
     present_keys = {tuple(_partition_value(v) for v in p) for p in present}
@@ -111,12 +113,20 @@ class Warehouse:
         known = None if present is None else [(d,) for d in present]
         return replace_partitions(rows.select(*cols), self.staged_path(table), [DATE], [(d,) for d in dates], known)
 
-    def replace_results(self, detail: DataFrame, summary: DataFrame, flows: Iterable[str], dates: Iterable) -> None:
+    def replace_results(self, detail: DataFrame, summary: DataFrame, flows: Iterable[str], dates: Iterable,
+                        outcomes: Iterable[str] | None = None) -> None:
         """Replace each (flow, date) of the detail, then of the summary.
 
+        `outcomes` are the statuses of detail rows.  Given these, the small summary tells which
+        partitions the detail has, and the detail is computed once.
+
         The summary is written after the detail, so a complete summary for a
         date means its detail is complete too.
         """
         pairs = [(f, d) for f in flows for d in dates]
-        replace_partitions(detail.select(*DETAIL_SCHEMA.fieldNames()), self.detail_path, [FLOW, DATE], pairs)
+        present = None
+        if outcomes is not None:
+            counted = summary.where(F.col("status").isin(*outcomes) & (F.col("total") > 0))
+            present = [tuple(r) for r in counted.select(FLOW, DATE).distinct().collect()]
+        replace_partitions(detail.select(*DETAIL_SCHEMA.fieldNames()), self.detail_path, [FLOW, DATE], pairs, present)
         replace_partitions(summary.select(*SUMMARY_SCHEMA.fieldNames()), self.summary_path, [FLOW, DATE], pairs)

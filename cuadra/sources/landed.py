@@ -19,7 +19,7 @@ Layouts:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from cuadra.functions import is_missing_token, null_missing, trim_blanks
 from cuadra.schemas import DATE, LEDGER_LAYOUT, PROCESSOR_COLUMNS, SWITCH_LOG_LAYOUT
@@ -90,8 +90,7 @@ def read_landed_files(spark: SparkSession, root: str, pattern: str = "*/*") -> D
     raw = spark.read.text(f"{base}/{pattern}").select(
         "value", F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_pos"))
-    first = raw.groupBy("_path", "_block").agg(F.min("_pos").alias("_first"))
-    lines = raw.join(first, ["_path", "_block"])
+    lines = raw.withColumn("_first", F.min("_pos").over(Window.partitionBy("_path", "_block")))
     rel = F.regexp_replace("_path", r"^.*?/([^/]+/[^/]+)$", "$1")
     return lines.select(rel.alias("file_name"), (F.col("_block") + F.col("_pos") - F.col("_first")).alias("line_no"),
                         F.col("value").alias("line"))
@@ -167,23 +166,25 @@ def _unquote(c: Column) -> Column:
     return F.regexp_replace(c, r'^"(.*)"$', "$1")
 
 
-def parse_processor_csv(lines: DataFrame, raw: bool = False, strict: bool = True) -> DataFrame:
+def without_waiting_files(lines: DataFrame) -> DataFrame:
+    """Lines without those of processor files whose header, at line 0, has not arrived yet."""
+    files = lines.where(F.col("file_name").startswith("SCTEF/")).groupBy("file_name").agg(F.min("line_no").alias("first"))
+    waiting = [r["file_name"] for r in files.where("first > 0").collect()]
+    return lines.where(~F.col("file_name").isin(*waiting)) if waiting else lines
+
+
+def parse_processor_csv(lines: DataFrame, raw: bool = False) -> DataFrame:
     """Parse processor lines into the six staged columns, bound to each file's header by name.
 
     A header naming an unknown column, or a line with more fields than its
-    header, fails the query when `strict`; a column absent from a header is
-    NULL.  With `strict=False` such files are left out instead, for callers
-    that may see a file before its header has arrived.
+    header, fails the query; a column absent from a header is NULL.
     """
     heads = processor_headers(lines)
     unknown = F.exists("columns", lambda c: ~c.isin(*PROCESSOR_COLUMNS))
-    if strict:
-        heads = heads.withColumn(
-            "columns", F.when(unknown, F.raise_error(F.concat(
-                F.lit("unknown processor header column in "), F.col("file_name"))).cast("array<string>"))
-            .otherwise(F.col("columns")))
-    else:
-        heads = heads.where(~unknown)
+    heads = heads.withColumn(
+        "columns", F.when(unknown, F.raise_error(F.concat(
+            F.lit("unknown processor header column in "), F.col("file_name"))).cast("array<string>"))
+        .otherwise(F.col("columns")))
     csv = lines.where(F.col("file_name").startswith("SCTEF/"))
     # One header row per landed file: bounded by the number of files, so it is broadcast and a very
     # large file never gathers its lines into one join task.
@@ -191,12 +192,8 @@ def parse_processor_csv(lines: DataFrame, raw: bool = False, strict: bool = True
     data = data.where(trim_blanks(F.col("line")) != "")
     fields = F.split("line", ";", -1)
     width_ok = F.size(fields) <= F.size("columns")
-    if strict:
-        checked = F.when(width_ok, fields).otherwise(F.raise_error(F.concat(
-            F.lit("processor line with more fields than its header in "), F.col("file_name"))).cast("array<string>"))
-    else:
-        data = data.where(width_ok)
-        checked = fields
+    checked = F.when(width_ok, fields).otherwise(F.raise_error(F.concat(
+        F.lit("processor line with more fields than its header in "), F.col("file_name"))).cast("array<string>"))
     data = data.select("file_name", "line_no", "columns", checked.alias("_fields"))
     out = []
     for name in PROCESSOR_COLUMNS:
@@ -235,7 +232,7 @@ def missing_token_profile(lines: DataFrame) -> DataFrame:
 def union_cycles(lines: DataFrame) -> DataFrame:
     """Per switch-log feed and date: rows of each cycle, their sum and distinct rows."""
     fields = [n for n, _, _ in SWITCH_LOG_LAYOUT]
-    parsed = with_file_info(parse_switch_log_lines(lines))
+    parsed = with_file_info(parse_switch_log_lines(lines)).where(F.col("feed").isNotNull() & F.col(DATE).isNotNull())
     copies = parsed.groupBy("feed", DATE, *fields).agg(
         F.count(F.when(F.col("cycle") == 1, 1)).alias("_c1"), F.count(F.when(F.col("cycle") == 2, 1)).alias("_c2"))
     return copies.groupBy("feed", DATE).agg(
@@ -247,13 +244,13 @@ def union_cycles(lines: DataFrame) -> DataFrame:
 # Staged rows from landed lines
 # ----------------------------------------------------------------------------
 
-def staged_from_lines(lines: DataFrame, strict: bool = True) -> dict[str, DataFrame]:
+def staged_from_lines(lines: DataFrame) -> dict[str, DataFrame]:
     """Parsed landed rows per target staged table, with the business date of their file."""
     from cuadra.schemas import STAGED_COLUMNS
     parsed = {
         "switch": with_file_info(parse_switch_log_lines(lines)),
         "ledger": with_file_info(parse_ledger_lines(lines)),
-        "processor": with_file_info(parse_processor_csv(lines, strict=strict)),
+        "processor": with_file_info(parse_processor_csv(lines)),
     }
     kinds = {"ebra_raw": "switch", "ebrv_raw": "switch", "rdap_1172_raw": "ledger",
              "rdap_1178_raw": "ledger", "sctef_raw": "processor"}

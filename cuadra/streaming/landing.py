@@ -18,7 +18,9 @@ landing folder, in any order and batching.  Each micro-batch, in
 
 Progress is saved in the stream's checkpoint folder, so a restarted stream
 resumes after the last committed batch.  A processor file whose header line
-has not arrived yet is left out until it does.
+has not arrived yet waits until it does, and the rows staged for its date stay
+meanwhile.  An unknown header or a line with too many fields fails the stream,
+as it fails a load, before any staged row is replaced.
 """
 
 from __future__ import annotations
@@ -30,8 +32,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from cuadra.functions import try_amount
 from cuadra.operators.senders import sender_rows
 from cuadra.plans.flows import OUTGOING_EFT
+from cuadra.plans.ingest import load_landed_files
 from cuadra.plans.pipeline import store_results
-from cuadra.schemas import AMOUNT_TOTAL, DATE, FLOW, STAGED_COLUMNS
+from cuadra.schemas import AMOUNT_TOTAL, DATE, STAGED_COLUMNS
 from cuadra.sinks.store import Warehouse, replace_partitions
 from cuadra.sources import landed as L
 from cuadra.sources.staged import path_exists
@@ -44,6 +47,7 @@ class LandingOptions:
     reconcile: bool = False
     totals: bool = True
     max_files_per_trigger: int | None = None
+    malformed: str = "keep"  # or "quarantine", as in a load
 
 
 class LandingStream:
@@ -87,24 +91,16 @@ class LandingStream:
         dates = sorted({r[DATE] for r in touched_rows})
         date_files = [r["file_name"] for r in L.stamp_business_date(self._stored_lines())
                       .where(F.col(DATE).isin(*dates)).select("file_name").collect()]
-        lines = self._lines_of_files(date_files)
+        lines = L.without_waiting_files(self._lines_of_files(date_files))
 
         senders_before = self._sender_ids(dates) if self.options.reconcile else None
-        self._restage(lines)
+        load_landed_files(self.warehouse, lines, malformed=self.options.malformed)
         if self.options.totals:
             self._refresh_totals(lines, [(r["feed"], r[DATE]) for r in touched_rows])
         if self.options.reconcile:
             changed = self._senders_changed(senders_before, dates)
             self._reconcile(dates, outgoing_everywhere=changed)
 
-    def _restage(self, lines: DataFrame) -> None:
-        parsed = L.staged_from_lines(lines, strict=False)
-        delivered: dict[str, list] = {}
-        for r in L.delivered_dates(lines).collect():
-            delivered.setdefault(r["target"], []).append(r[DATE])
-        for table, dates in delivered.items():
-            self.warehouse.replace_staged(table, parsed[table], dates)
-
     def _sender_ids(self, dates) -> DataFrame:
         ebra = self.warehouse.read_staged("ebra_raw").where(F.col(DATE).isin(*dates))
         return sender_rows(ebra).select("trace_id").distinct().checkpoint(eager=True)
@@ -154,7 +150,7 @@ def landed_totals(lines: DataFrame) -> DataFrame:
     parts = [
         L.with_file_info(L.parse_switch_log_lines(lines)).select("feed", DATE, F.col("amount").alias("_a")),
         L.with_file_info(L.parse_ledger_lines(lines)).select("feed", DATE, F.col("amount").alias("_a")),
-        L.with_file_info(L.parse_processor_csv(lines, strict=False)).select("feed", DATE, F.col("txn_amt").alias("_a")),
+        L.with_file_info(L.parse_processor_csv(lines)).select("feed", DATE, F.col("txn_amt").alias("_a")),
     ]
     rows = parts[0].unionByName(parts[1]).unionByName(parts[2]).where(F.col("feed").isNotNull())
     return rows.groupBy("feed", DATE).agg(
@@ -175,7 +171,3 @@ def staged_as_text(warehouse: Warehouse) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
-
-
-def stored_results_of(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read_summary().select(FLOW, DATE, "status", "total", "amount", "ord")

@@ -6,9 +6,10 @@ import datetime
 
 import pytest
 
-from cuadra.sources import landed as L
-
 from cuadra.schemas import SWITCH_LOG_LAYOUT
+from cuadra.sinks.store import Warehouse
+from cuadra.sources import landed as L
+from cuadra.streaming.landing import LandingOptions, LandingStream
 
 FIELDS = {
     "trace_id": "000000000123", "amount": "000000015000", "timestamp": "202510011230", "response_code": "000",
@@ -91,7 +92,38 @@ def test_processor_unknown_header_or_long_line_fails(spark):
     long_line = [("SCTEF/SCTEF_2025-10-01.csv", 0, "RRN;TXN AMT"), ("SCTEF/SCTEF_2025-10-01.csv", 1, "1;2;3")]
     with pytest.raises(Exception, match="more fields"):
         L.parse_processor_csv(lines(spark, long_line)).collect()
-    assert L.parse_processor_csv(lines(spark, bad_header), strict=False).count() == 0
+
+
+def test_only_files_without_a_header_wait(spark):
+    late = [("SCTEF/SCTEF_2025-10-01.csv", 4, "1;2"), ("SCTEF/SCTEF_2025-10-02.csv", 0, "RRN"), ("EBRA/EBRA_C1_2025-10-01.txt", 9, "x")]
+    ready = L.without_waiting_files(lines(spark, late)).collect()
+    assert sorted(r["file_name"] for r in ready) == ["EBRA/EBRA_C1_2025-10-01.txt", "SCTEF/SCTEF_2025-10-02.csv"]
+
+
+@pytest.mark.parametrize("fault", ["RRN;AMOUNT", "RRN;TXN AMT\n1;2;3"])
+def test_stream_fails_on_a_bad_file_and_keeps_staged_rows(spark, scratch, fault):
+    """A processor file that a load would reject stops the stream; one without its header waits."""
+    warehouse = Warehouse(spark, f"{scratch}/warehouse")
+    stream = LandingStream(spark, f"{scratch}/in/*", warehouse, f"{scratch}/progress", LandingOptions(totals=False))
+    name = "SCTEF/SCTEF_2025-10-01.csv"
+
+    def land(part, rows):
+        lines(spark, rows).write.parquet(f"{scratch}/in/{part}")
+        stream.run_available()
+
+    land("late", [(name, 1, "1;2")])
+    assert warehouse.read_staged("sctef_raw").count() == 0
+    land("header", [(name, 0, "RRN;TXN AMT")])
+    assert warehouse.read_staged("sctef_raw").count() == 1
+    bad = [(name.replace("01.csv", "02.csv"), i, text) for i, text in enumerate(fault.split("\n"))]
+    with pytest.raises(Exception, match="unknown processor header|more fields"):
+        land("bad", [*bad, (bad[0][0], 5, "1"), (name, 2, "3;4")])
+    assert warehouse.read_staged("sctef_raw").count() == 1
+
+
+def test_other_files_are_no_cycle(spark):
+    rows = [("EBRA/OTHER.txt", 1, SWITCH), ("EBRA/EBRA_C1_2025-10-01.txt", 1, SWITCH)]
+    assert [(r["feed"], r["rows"]) for r in L.union_cycles(lines(spark, rows)).collect()] == [("EBRA", 1)]
 
 
 def test_conform_headers_and_stamping(spark):

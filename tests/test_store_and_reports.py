@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-import datetime
+import csv
+import glob
 import os
 
+from cuadra.plans.pipeline import store_results
 from cuadra.plans.quality import reconcile_all
 from cuadra.sinks import reports as R
 from cuadra.sinks.store import Warehouse
@@ -54,4 +56,25 @@ def test_reports_bom_replacement_and_stable_rollups(spark, scratch):
     R.consolidate_all(spark, scratch)
     assert R.read_all_report(spark, scratch).count() == 1
     assert R.read_daily_detail_reports(spark, scratch).where("reconciliation_date = '2025-10-02'").count() == 0
-    _ = datetime
+
+
+def test_quotes_in_values_follow_the_csv_convention(spark, scratch):
+    t = tables(spark, sctef=[processor_row(from_acc='a"b,c')])
+    (name,) = R.export_detail_reports(reconcile_all(t, flows=["INCOMING EFT"]).detail, scratch)
+    with open(os.path.join(scratch, name), encoding="utf-8-sig", newline="") as f:
+        assert [row["origin_account"] for row in csv.DictReader(f)] == ['a"b,c']
+
+
+def test_few_files_per_flow_and_date(spark, scratch):
+    """Many shuffle tasks must not each leave a file in every partition."""
+    wh = Warehouse(spark, scratch)
+    rows = [processor_row(rrn=f"{i:012d}", date=day) for i in range(1, 400) for day in (D1, D2)]
+    wh.import_staged(tables(spark, ebra=[switch_row()], sctef=rows))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        store_results(wh, [D1, D2], ["INCOMING EFT"])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    files = glob.glob(f"{wh.detail_path}/*/*/part-*")
+    assert wh.read_detail().count() == 798 and 2 <= len(files) <= 8
