@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from cuadra.plans import aging
 from cuadra.plans import operator_views as V
 from cuadra.plans import quality as Q
 from cuadra.plans.flows import FLOWS, INCOMING_EFT, reconcile
@@ -275,3 +276,8 @@ def sender_exclusion_impact(spark: SparkSession, source_dir: str) -> DataFrame:
 def reversal_lag_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reversals with no original on their date, by days back to the latest earlier original."""
     return Q.reversal_lag_profile(_tables(spark, source_dir))
+
+
+def unmatched_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many unmatched rows are still open after one, two and more business dates."""
+    return aging.unmatched_aging(Q.reconcile_all(_tables(spark, source_dir)).detail)
