@@ -4,22 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from cuadra.plans.flows import FLOWS
+from cuadra.plans.quality import unmatched
 from cuadra.schemas import AMOUNT_TOTAL, DATE, FLOW
 
 KEY = (FLOW, "id", "amount")
 
 
-def _open_rows(detail: DataFrame) -> DataFrame:
-    """Unmatched rows as counts per flow, status, side, key and date."""
-    side = F.lit(None).cast("string")
-    for name, spec in FLOWS.items():
-        side = F.when((F.col(FLOW) == name) & (F.col("status") == spec.primary_only_label), "P").when(
-            (F.col(FLOW) == name) & (F.col("status") == spec.counterpart_only_label), "C").otherwise(side)
-    rows = detail.withColumn("side", side).where("side IS NOT NULL")
-    return rows.groupBy(*KEY, "status", "side", DATE).agg(F.count(F.lit(1)).alias("n"))
-
-
 def unmatched_aging(detail: DataFrame) -> DataFrame:
     """Per flow, unmatched status and age in business dates: rows observed that long, and those still open.
 
@@ -30,7 +20,8 @@ def unmatched_aging(detail: DataFrame) -> DataFrame:
     runs = detail.select(DATE).distinct()
     number = runs.sparkSession.createDataFrame(
         [(r[DATE], i) for i, r in enumerate(runs.orderBy(DATE).collect())], f"{DATE} date, run int")
-    counted = _open_rows(detail).join(F.broadcast(number), DATE)
+    open_rows = unmatched(detail).withColumnRenamed("unmatched_side", "side")
+    counted = open_rows.groupBy(*KEY, "status", "side", DATE).agg(F.count(F.lit(1)).alias("n")).join(F.broadcast(number), DATE)
     by_date = Window.partitionBy(*KEY, "side").orderBy("run").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = counted.withColumn("last", F.sum("n").over(by_date)).withColumn("first", F.col("last") - F.col("n"))
 
