@@ -32,7 +32,9 @@ BROADCAST_ROWS = 1_000_000
 
 
 def bag_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, text_key, bag, places, bands) for each row; bag is NULL for a NULL text and equal for equal bags."""
+    """(id, text_key, bag, sketch, bands) for each row; bag is NULL for a NULL text and equal for equal bags.
+
+    The sketch has one byte of each place of the signature, enough to estimate a similarity."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -49,13 +51,13 @@ def bag_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), part.column(1),
                     pa.array([row.tobytes() if ok else None for row, ok in zip(digest, known, strict=True)], pa.binary()),
-                    pa.array([row.tobytes() if ok else None for row, ok in zip(found, worded, strict=True)], pa.binary()),
+                    pa.array([row.tobytes() if ok else None for row, ok in zip(found.view(np.uint32).astype(np.uint8), worded, strict=True)], pa.binary()),
                     pa.array([row if ok else None for row, ok in zip(band_keys(found).view(np.int64), worded, strict=True)], pa.list_(pa.int64())),
-                ], ["id", "text_key", "bag", "places", "bands"])
+                ], ["id", "text_key", "bag", "sketch", "bands"])
                 done += len(block)
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), text_col).mapInArrow(run, f"id {id_type}, text_key long, bag binary, places binary, bands array<long>")
+    return docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), text_col).mapInArrow(run, f"id {id_type}, text_key long, bag binary, sketch binary, bands array<long>")
 
 
 def overlap(a: str, b: str) -> float:
@@ -81,15 +83,15 @@ def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _agreement(pairs: DataFrame) -> DataFrame:
-    """Keep the pairs (a, b, places_a, places_b) whose signatures promise similar texts, once each."""
+    """Keep the pairs (a, b, sketch_a, sketch_b) whose signatures promise similar texts, once each."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.float32).reshape(-1, PLACES) for i in (2, 3))
+                a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, PLACES) for i in (2, 3))
                 yield batch.select([0, 1]).filter(pa.array((a == b).mean(1) >= PROMISING))
 
-    return pairs.select("a", "b", "places_a", "places_b").mapInArrow(run, "a binary, b binary").distinct()
+    return pairs.select("a", "b", "sketch_a", "sketch_b").mapInArrow(run, "a binary, b binary").distinct()
 
 
 def _pair(one: Column, other: Column) -> list[Column]:
@@ -103,10 +105,10 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     Classes are transitive: every text is similar to some other of its class, not to all.
     """
     rows = stored(bag_table(docs, id_col, text_col), "signatures")
-    nodes = rows.where("bands IS NOT NULL").groupBy("bag").agg(F.min(F.struct("id", "text_key")).alias("sample"), F.first("places").alias("places"), F.first("bands").alias("bands"))
-    member = nodes.select("bag", "sample", "places", F.explode("bands").alias("bucket"))
+    nodes = rows.where("bands IS NOT NULL").groupBy("bag").agg(F.min(F.struct("id", "text_key")).alias("sample"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands"))
+    member = nodes.select("bag", F.explode("bands").alias("bucket"))
     sizes = member.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = stored(member.join(sizes, "bucket"), "buckets")
+    members = stored(member.join(sizes, "bucket").join(nodes.select("bag", "sketch", "sample"), "bag"), "buckets")
 
     wanted = members.select("bag", "sample.*").distinct()
     wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
@@ -115,16 +117,16 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts = stored(sources.join(wanted, same).select("bag", "text").dropDuplicates(["bag"]), "texts")
 
     central = members.groupBy("bag").agg(F.sum("size").alias("weight"))
-    leaders = members.join(central, "bag").groupBy("bucket").agg(F.max(F.struct("weight", "bag", "places")).alias("leader"))
-    stars = members.join(leaders, "bucket").where("bag <> leader.bag").select(*_pair(F.col("bag"), F.col("leader.bag")), F.col("places").alias("places_a"), F.col("leader.places").alias("places_b"))
+    leaders = members.join(central, "bag").groupBy("bucket").agg(F.max(F.struct("weight", "bag", "sketch")).alias("leader"))
+    stars = members.join(leaders, "bucket").where("bag <> leader.bag").select(*_pair(F.col("bag"), F.col("leader.bag")), F.col("sketch").alias("sketch_a"), F.col("leader.sketch").alias("sketch_b"))
     links = stored(compare(_agreement(stars), texts), "similar")
 
-    placed = members.join(connected_components(links), members["bag"] == F.col("node"), "left").select("bucket", "bag", "places", F.coalesce("component", "bag").alias("component"))
+    placed = members.join(connected_components(links), members["bag"] == F.col("node"), "left").select("bucket", "bag", "sketch", F.coalesce("component", "bag").alias("component"))
     parts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    open_buckets = stored(placed.join(parts, "bucket").select("bucket", "bag", "places", "component", F.col("main.component").alias("main")), "open")
+    open_buckets = stored(placed.join(parts, "bucket").select("bucket", "bag", "sketch", "component", F.col("main.component").alias("main")), "open")
     stray, other = open_buckets.where("component <> main").alias("s"), open_buckets.alias("o")
     rest = stray.join(other, "bucket").where("s.component <> o.component AND (o.component = o.main OR s.bag < o.bag)")
-    rest = rest.select(*_pair(F.col("s.bag"), F.col("o.bag")), F.col("s.places").alias("places_a"), F.col("o.places").alias("places_b"))
+    rest = rest.select(*_pair(F.col("s.bag"), F.col("o.bag")), F.col("s.sketch").alias("sketch_a"), F.col("o.sketch").alias("sketch_b"))
     links = links.unionAll(stored(compare(_agreement(rest), texts), "similar"))
 
     classes = connected_components(links)
