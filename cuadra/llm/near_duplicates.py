@@ -10,7 +10,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,9 +23,12 @@ from cuadra.llm.scratch import stored
 from cuadra.llm.spans import blocks, mix
 
 SIMILAR = 0.8
-#: Pairs whose signatures agree in a smaller share of places aren't compared. The share varies by
-#: 0.036 around the similarity, so this passes over one pair in 10,000 at the limit itself.
-PROMISING = 0.67
+#: A comparison of texts needs signatures that promise this similarity: with the central node of a
+#: bucket, and with all others. The estimate varies by 0.04 around the similarity, so the second
+#: may pass over a link of 0.8 or little more, if nothing else joins the two texts.
+PROMISING, PROMISING_REST = 0.67, 0.75
+#: Bits of each place of a signature that are kept to estimate a similarity.
+SKETCH_BITS = 4
 #: Most candidates whose keys (8 to 30 bytes each) are broadcast to find their texts.
 BROADCAST_ROWS = 1_000_000
 
@@ -34,7 +36,7 @@ BROADCAST_ROWS = 1_000_000
 def bag_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, text_key, bag, sketch, bands) for each row; bag is NULL for a NULL text and equal for equal bags.
 
-    The sketch has one byte of each place of the signature, enough to estimate a similarity."""
+    The sketch has enough of the signature to estimate a similarity."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -51,47 +53,68 @@ def bag_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), part.column(1),
                     pa.array([row.tobytes() if ok else None for row, ok in zip(digest, known, strict=True)], pa.binary()),
-                    pa.array([row.tobytes() if ok else None for row, ok in zip(found.view(np.uint32).astype(np.uint8), worded, strict=True)], pa.binary()),
+                    pa.array([row if ok else None for row, ok in zip(sketches(found), worded, strict=True)], pa.list_(pa.int64())),
                     pa.array([row if ok else None for row, ok in zip(band_keys(found).view(np.int64), worded, strict=True)], pa.list_(pa.int64())),
                 ], ["id", "text_key", "bag", "sketch", "bands"])
                 done += len(block)
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), text_col).mapInArrow(run, f"id {id_type}, text_key long, bag binary, sketch binary, bands array<long>")
+    return docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), text_col).mapInArrow(run, f"id {id_type}, text_key long, bag binary, sketch array<long>, bands array<long>")
 
 
-def overlap(a: str, b: str) -> float:
-    """The weighted Jaccard similarity of two texts' bags of shingles."""
-    bags = []
-    for text in (a, b):
-        words = text.encode().split()
-        bags.append(Counter(zip(*(words[i:] for i in range(5)), strict=False)) if len(words) >= 5 else Counter([tuple(words)] if words else []))
-    shared = sum((bags[0] & bags[1]).values())
-    return shared / max(bags[0].total() + bags[1].total() - shared, 1)
+def bags_of(texts: DataFrame) -> DataFrame:
+    """(bag, shingles, counts) for rows of bag and text: the hashes of all shingles, ascending, and how often each occurs."""
 
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for block in blocks(batch.column(1)):
+                text, hashed, counts = shingles(block)
+                order = np.lexsort((hashed, text))
+                cuts = np.searchsorted(text[order], np.arange(1, len(block)))
+                columns = [pa.array([part.tobytes() for part in np.split(x[order], cuts)], pa.binary()) for x in (hashed, counts)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(block)), *columns], ["bag", "shingles", "counts"])
+                done += len(block)
+
+    return texts.select("bag", "text").mapInArrow(run, "bag binary, shingles binary, counts binary")
 
-def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+
+def overlap(a: tuple[bytes, bytes], b: tuple[bytes, bytes]) -> float:
+    """The weighted Jaccard similarity of two bags, each the shingles and counts of bags_of."""
+    (left, n), (right, m) = ((np.frombuffer(hashed, np.uint64), np.frombuffer(counts, np.int64)) for hashed, counts in (a, b))
+    if not len(left) or not len(right):
+        return 0.0
+    place = np.minimum(np.searchsorted(right, left), len(right) - 1)
+    shared = int(np.minimum(n, m[place])[right[place] == left].sum())
+    return shared / (int(n.sum()) + int(m.sum()) - shared)
+
+
+def compare(pairs: DataFrame, bags: DataFrame) -> DataFrame:
     """The pairs (a, b) whose texts are similar."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = batch.column(2), batch.column(3)
-            yield batch.select([0, 1]).filter(pa.array([overlap(x.as_py(), y.as_py()) >= SIMILAR for x, y in zip(left, right, strict=True)], pa.bool_()))
+            sides = (batch.column(i).to_pylist() for i in range(2, 6))
+            alike = [overlap((a, n), (b, m)) >= SIMILAR for a, n, b, m in zip(*sides, strict=True)]
+            yield batch.select([0, 1]).filter(pa.array(alike, pa.bool_()))
 
-    both = pairs.join(texts.select(F.col("bag").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("bag").alias("b"), F.col("text").alias("text_b")), "b")
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a binary, b binary")
+    for side in ("a", "b"):
+        pairs = pairs.join(bags.select(F.col("bag").alias(side), F.col("shingles").alias(f"shingles_{side}"), F.col("counts").alias(f"counts_{side}")), side)
+    return pairs.select("a", "b", "shingles_a", "counts_a", "shingles_b", "counts_b").mapInArrow(run, "a binary, b binary")
 
 
-def _agreement(pairs: DataFrame) -> DataFrame:
-    """Keep the pairs (a, b, sketch_a, sketch_b) whose signatures promise similar texts, once each."""
+def sketches(found: np.ndarray) -> np.ndarray:
+    """A few bits of each place of the signatures, packed into 64-bit integers."""
+    bits = (found.view(np.uint32)[:, :, None] >> np.arange(SKETCH_BITS, dtype=np.uint32)) & 1
+    packed = np.packbits(bits.reshape(len(found), -1).astype(np.uint8), axis=1)
+    return np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))).view(np.int64)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, PLACES) for i in (2, 3))
-                yield batch.select([0, 1]).filter(pa.array((a == b).mean(1) >= PROMISING))
 
-    return pairs.select("a", "b", "sketch_a", "sketch_b").mapInArrow(run, "a binary, b binary").distinct()
+def _promise(a: str, b: str, similarity: float) -> Column:
+    """Whether two sketches agree in as many bits as those of texts of this similarity do on average."""
+    words = range(-(-PLACES * SKETCH_BITS // 64))
+    apart = " + ".join(f"bit_count({a}[{i}] ^ {b}[{i}])" for i in words)
+    return F.expr(apart) <= (1 - similarity) * PLACES * SKETCH_BITS / 2
 
 
 def _pair(one: Column, other: Column) -> list[Column]:
@@ -114,20 +137,20 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
     sources = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
     same = sources["id"].eqNullSafe(wanted["id"]) & (sources["text_key"] == wanted["text_key"])
-    texts = stored(sources.join(wanted, same).select("bag", "text").dropDuplicates(["bag"]), "texts")
+    bags = stored(bags_of(sources.join(wanted, same)).dropDuplicates(["bag"]), "bags")
 
     central = members.groupBy("bag").agg(F.sum("size").alias("weight"))
     leaders = members.join(central, "bag").groupBy("bucket").agg(F.max(F.struct("weight", "bag", "sketch")).alias("leader"))
-    stars = members.join(leaders, "bucket").where("bag <> leader.bag").select(*_pair(F.col("bag"), F.col("leader.bag")), F.col("sketch").alias("sketch_a"), F.col("leader.sketch").alias("sketch_b"))
-    links = stored(compare(_agreement(stars), texts), "similar")
+    stars = members.join(leaders, "bucket").where(F.expr("bag <> leader.bag") & _promise("sketch", "leader.sketch", PROMISING))
+    links = stored(compare(stars.select(*_pair(F.col("bag"), F.col("leader.bag"))).distinct(), bags), "similar")
 
-    placed = members.join(connected_components(links), members["bag"] == F.col("node"), "left").select("bucket", "bag", "sketch", F.coalesce("component", "bag").alias("component"))
+    placed = members.join(connected_components(links, 1), members["bag"] == F.col("node"), "left").select("bucket", "bag", "sketch", F.coalesce("component", "bag").alias("component"))
     parts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
     open_buckets = stored(placed.join(parts, "bucket").select("bucket", "bag", "sketch", "component", F.col("main.component").alias("main")), "open")
     stray, other = open_buckets.where("component <> main").alias("s"), open_buckets.alias("o")
-    rest = stray.join(other, "bucket").where("s.component <> o.component AND (o.component = o.main OR s.bag < o.bag)")
-    rest = rest.select(*_pair(F.col("s.bag"), F.col("o.bag")), F.col("s.sketch").alias("sketch_a"), F.col("o.sketch").alias("sketch_b"))
-    links = links.unionAll(stored(compare(_agreement(rest), texts), "similar"))
+    apart = F.expr("s.bucket = o.bucket AND s.component <> o.component AND (o.component = o.main OR s.bag < o.bag)")
+    rest = stray.join(other, apart & _promise("s.sketch", "o.sketch", PROMISING_REST)).select(*_pair(F.col("s.bag"), F.col("o.bag"))).distinct()
+    links = links.unionAll(stored(compare(rest, bags), "similar"))
 
     classes = connected_components(links)
     found = rows.join(classes, rows["bag"] == classes["node"], "left").select("id", F.coalesce("component", "bag").alias("class"))

@@ -1,15 +1,25 @@
 """Signatures against exact similarities, and classes against a comparison of all pairs."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 
 from cuadra.llm.bag_minhash import shingles, signatures
-from cuadra.llm.near_duplicates import near_duplicate_classes, overlap
+from cuadra.llm.near_duplicates import near_duplicate_classes
 from cuadra.llm.spans import blocks
 
 
+def overlap(a: str, b: str) -> float:
+    """The weighted Jaccard similarity of the five-word shingles of two texts."""
+    bags = []
+    for text in (a, b):
+        words = text.split()
+        bags.append(Counter(tuple(words[i : i + 5]) for i in range(max(len(words) - 4, min(len(words), 1)))))
+    return (bags[0] & bags[1]).total() / max((bags[0] | bags[1]).total(), 1)
+
+
 def edited(words: list[str], edits: int, chance: random.Random) -> list[str]:
     words = list(words)
     for i in chance.sample(range(len(words)), edits):
