@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from cuadra.plans import aging
 from cuadra.plans import operator_views as V
 from cuadra.plans import quality as Q
-from cuadra.plans.flows import FLOWS, INCOMING_EFT, reconcile
+from cuadra.plans.flows import INCOMING_EFT, reconcile
 from cuadra.plans.pipeline import replace_flow_results
 from cuadra.schemas import DATE
 from cuadra.session import new_work_dir
