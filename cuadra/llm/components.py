@@ -8,25 +8,23 @@ from pyspark.sql import functions as F
 from cuadra.llm.scratch import stored
 
 
-def connected_components(links: DataFrame, rounds: int | None = None) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of links(a, b); a component is named by its least node.
 
     Each round hangs the larger neighbours of every node on its least neighbour, then the smaller
-    ones, until only stars are left. Rounds grow with the logarithm of a component's size. With a number of rounds given, it ends early: a
-    component may then come in several parts, which costs its user only time.
+    ones, until only stars are left. Rounds grow with the logarithm of a component's size.
     """
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component")).where("node <> component")
-    state, done = None, 0
+    state = None
     while True:
         ends = edges.unionAll(edges.select(F.col("component").alias("node"), F.col("node").alias("component")))
         least = ends.groupBy("node").agg(F.min("component").alias("least"))
         large = ends.join(least, "node").where("component > node").select(F.col("component").alias("node"), F.least("node", "least").alias("component")).distinct()
         least = large.groupBy("node").agg(F.min("component").alias("least"))
         small = large.join(least, "node").select(F.when(F.col("component") == F.col("least"), F.col("node")).otherwise(F.col("component")).alias("node"), F.col("least").alias("component")).distinct()
-        edges, done = stored(small, "links"), done + 1
-        now = None if rounds else edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "component").cast("decimal(38,0)"))).first()
-        if done == rounds or now is not None and now == state:
-            edges = edges.groupBy("node").agg(F.min("component").alias("component")) if rounds else edges
+        edges = stored(small, "links")
+        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "component").cast("decimal(38,0)"))).first()
+        if now == state:
             roots = edges.select(F.col("component").alias("node")).distinct()
             return edges.unionAll(roots.select("node", F.col("node").alias("component")))
         state = now

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cuadra.llm.byte_pairs import round_trip_digests
 from cuadra.llm.language_codes import fit_language_model, predict_languages
