@@ -131,7 +131,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     nodes = rows.where("bands IS NOT NULL").groupBy("bag").agg(F.min(F.struct("id", "text_key")).alias("sample"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands"))
     member = nodes.select("bag", F.explode("bands").alias("bucket"))
     sizes = member.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = stored(member.join(sizes, "bucket").join(nodes.select("bag", "sketch", "sample"), "bag"), "buckets")
+    members = stored(member.join(sizes, "bucket").join(nodes.select("bag", "sketch", "sample", "bands"), "bag"), "buckets")
 
     wanted = members.select("bag", "sample.*").distinct()
     wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
@@ -144,12 +144,13 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     stars = members.join(leaders, "bucket").where(F.expr("bag <> leader.bag") & _promise("sketch", "leader.sketch", PROMISING))
     links = stored(compare(stars.select(*_pair(F.col("bag"), F.col("leader.bag"))).distinct(), bags), "similar")
 
-    placed = members.join(connected_components(links), members["bag"] == F.col("node"), "left").select("bucket", "bag", "sketch", F.coalesce("component", "bag").alias("component"))
+    placed = members.join(connected_components(links), members["bag"] == F.col("node"), "left").select("bucket", "bag", "sketch", "bands", F.coalesce("component", "bag").alias("component"))
     parts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    open_buckets = stored(placed.join(parts, "bucket").select("bucket", "bag", "sketch", "component", F.col("main.component").alias("main")), "open")
+    open_buckets = stored(placed.join(parts, "bucket").select("bucket", "bag", "sketch", "bands", "component", F.col("main.component").alias("main")), "open")
     stray, other = open_buckets.where("component <> main").alias("s"), open_buckets.alias("o")
     apart = F.expr("s.bucket = o.bucket AND s.component <> o.component AND (o.component = o.main OR s.bag < o.bag)")
-    rest = stray.join(other, apart & _promise("s.sketch", "o.sketch", PROMISING_REST)).select(*_pair(F.col("s.bag"), F.col("o.bag"))).distinct()
+    once = F.expr("array_intersect(s.bands, o.bands)[0] = s.bucket")  # in the first bucket that both share
+    rest = stray.join(other, apart & _promise("s.sketch", "o.sketch", PROMISING_REST) & once).select(*_pair(F.col("s.bag"), F.col("o.bag"))).distinct()
     links = links.unionAll(stored(compare(rest, bags), "similar"))
 
     classes = connected_components(links)
