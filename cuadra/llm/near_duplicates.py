@@ -4,7 +4,9 @@
 2. Nodes with an equal band of their signatures share a bucket. Each is compared with the most
    central node of its buckets, so that a crowd of copies costs one comparison for each copy.
 3. Where a bucket still holds several components, the nodes outside its largest component are
-   compared with all others of the bucket whose signatures are alike. No candidate is left out.
+   compared with all others of the bucket. Left out are pairs that can't be similar, since too
+   many of their shingles stand in no other text, and those whose signatures are too far apart:
+   of pairs that are just 0.8 alike, fewer than one in 1,000.
 4. A comparison counts both texts' shingles and is exact.
 """
 
@@ -23,10 +25,9 @@ from cuadra.llm.scratch import stored
 from cuadra.llm.spans import blocks, mix
 
 SIMILAR = 0.8
-#: A comparison of texts needs signatures that promise this similarity: with the central node of a
-#: bucket, and with all others. The estimate varies by 0.04 around the similarity, so the second
-#: may pass over a link of 0.8 or little more, if nothing else joins the two texts.
-PROMISING, PROMISING_REST = 0.67, 0.75
+#: A comparison of texts needs signatures that promise this similarity. The estimate varies by 0.04
+#: around the similarity.
+PROMISING = 0.67
 #: Bits of each place of a signature that are kept to estimate a similarity.
 SKETCH_BITS = 8
 #: Most candidates whose keys (8 to 30 bytes each) are broadcast to find their texts.
@@ -63,7 +64,7 @@ def bag_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def bags_of(texts: DataFrame) -> DataFrame:
-    """(bag, shingles, counts) for rows of bag and text: the hashes of all shingles, ascending, and how often each occurs."""
+    """(bag, shingles, counts, total) for rows of bag and text: the hashes of all shingles, ascending, how often each occurs, and all together."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,10 +74,28 @@ def bags_of(texts: DataFrame) -> DataFrame:
                 order = np.lexsort((hashed, text))
                 cuts = np.searchsorted(text[order], np.arange(1, len(block)))
                 columns = [pa.array([part.tobytes() for part in np.split(x[order], cuts)], pa.binary()) for x in (hashed, counts)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(block)), *columns], ["bag", "shingles", "counts"])
+                total = pa.array(np.bincount(text, counts, len(block)).astype(np.int64))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(block)), *columns, total], ["bag", "shingles", "counts", "total"])
                 done += len(block)
 
-    return texts.select("bag", "text").mapInArrow(run, "bag binary, shingles binary, counts binary")
+    return texts.select("bag", "text").mapInArrow(run, "bag binary, shingles binary, counts binary, total long")
+
+
+def shared_shingles(bags: DataFrame) -> DataFrame:
+    """(bag, total, shared): how many shingles each text has, and how many of them some other text of the table has too."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 200):
+                part = batch.slice(start, 200)
+                hashed, counts = ([np.frombuffer(x, np.int64) for x in part.column(i).to_pylist()] for i in (1, 2))
+                rows = pa.array(np.repeat(np.arange(len(hashed)), [len(x) for x in hashed]))
+                yield pa.RecordBatch.from_arrays([part.column(0).take(rows), pa.array(np.concatenate(hashed)), pa.array(np.concatenate(counts))], ["bag", "shingle", "n"])
+
+    held = bags.select("bag", "shingles", "counts").mapInArrow(run, "bag binary, shingle long, n long")
+    single = held.groupBy("shingle").agg(F.min("bag").alias("bag"), F.max("bag").alias("last"), F.sum("n").alias("n")).where("bag = last")
+    own = single.groupBy("bag").agg(F.sum("n").alias("own"))
+    return bags.select("bag", "total").join(own, "bag", "left").select("bag", "total", (F.col("total") - F.coalesce("own", F.lit(0))).alias("shared"))
 
 
 def overlap(a: tuple[bytes, bytes], b: tuple[bytes, bytes]) -> float:
@@ -121,6 +140,20 @@ def _pair(one: Column, other: Column) -> list[Column]:
     return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
 
+def remaining_pairs(members: DataFrame) -> DataFrame:
+    """The pairs (a, b) of different components that may be similar, from the members of buckets that hold several.
+
+    members has bucket, bag, sketch, bands, component, the bucket's main component, and total and
+    shared of shared_shingles. Two texts have at most the smaller of their shared counts in common.
+    """
+    stray, other = members.where("component <> main").alias("s"), members.alias("o")
+    apart = F.expr("s.bucket = o.bucket AND s.component <> o.component AND (o.component = o.main OR s.bag < o.bag)")
+    once = F.expr("array_intersect(s.bands, o.bands)[0] = s.bucket")  # in the first bucket that both share
+    common = F.least("s.shared", "o.shared")
+    possible = common / (F.col("s.total") + F.col("o.total") - common) >= SIMILAR
+    return stray.join(other, apart & possible & _promise("s.sketch", "o.sketch", PROMISING) & once).select(*_pair(F.col("s.bag"), F.col("o.bag"))).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, class_id) for each row of docs; class_id is the least id of the texts in its class.
 
@@ -147,10 +180,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     placed = members.join(connected_components(links), members["bag"] == F.col("node"), "left").select("bucket", "bag", "sketch", "bands", F.coalesce("component", "bag").alias("component"))
     parts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
     open_buckets = stored(placed.join(parts, "bucket").select("bucket", "bag", "sketch", "bands", "component", F.col("main.component").alias("main")), "open")
-    stray, other = open_buckets.where("component <> main").alias("s"), open_buckets.alias("o")
-    apart = F.expr("s.bucket = o.bucket AND s.component <> o.component AND (o.component = o.main OR s.bag < o.bag)")
-    once = F.expr("array_intersect(s.bands, o.bands)[0] = s.bucket")  # in the first bucket that both share
-    rest = stray.join(other, apart & _promise("s.sketch", "o.sketch", PROMISING_REST) & once).select(*_pair(F.col("s.bag"), F.col("o.bag"))).distinct()
+    texts = stored(shared_shingles(bags.join(open_buckets.select("bag").distinct(), "bag", "left_semi")), "shared")
+    rest = remaining_pairs(open_buckets.join(texts, "bag"))
     links = links.unionAll(stored(compare(rest, bags), "similar"))
 
     classes = connected_components(links)

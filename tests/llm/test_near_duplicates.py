@@ -5,9 +5,10 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from cuadra.llm.bag_minhash import shingles, signatures
-from cuadra.llm.near_duplicates import near_duplicate_classes
+from cuadra.llm.near_duplicates import bag_table, bags_of, near_duplicate_classes, remaining_pairs, shared_shingles
 from cuadra.llm.spans import blocks
 
 
@@ -60,6 +61,22 @@ def test_classes_match_a_comparison_of_all_pairs(spark):
     assert found == dict(enumerate(expected))
 
 
+def test_barely_similar_texts_of_a_bucket_are_compared(spark):
+    chance = random.Random(5)
+    texts = []
+    while len(texts) < 600:  # made-up pairs, each 0.8 alike or little more
+        a = [f"w{chance.randrange(5000)}" for _ in range(150)]
+        b = edited(a, 3, chance)
+        if 0.8 <= overlap(" ".join(a), " ".join(b)) < 0.83:
+            texts += [" ".join(a), " ".join(b)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    rows = bag_table(docs, "id", "text").join(docs, "id").cache()
+    key = F.floor(F.col("id") / 2)
+    members = rows.select("bag", "sketch", key.alias("bucket"), F.array(key).alias("bands"), "id", F.col("bag").alias("component"))
+    members = members.withColumn("main", F.lit(b"another")).join(shared_shingles(bags_of(rows)), "bag")
+    assert remaining_pairs(members).count() == len(texts) // 2
+
+
 def test_repeated_ids_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (1, "other words"), (None, "a b c d e f"), (None, None)], "doc_id long, text string")
     assert sorted(str(r.class_id) for r in near_duplicate_classes(docs).collect()) == ["1", "1", "1", "1", "None"]
