@@ -1,9 +1,9 @@
 """Removes passages that stand in several documents, or twice in one, except where they come first.
 
-A text is cut into units: lines, cut further at punctuation, so that a passage is found inside a
-longer line as well. Short phrases belong to the unit that follows them. Units are compared by a
-64-bit hash of their letters and digits, in lower case. A run of repeated units goes if it has
-enough words; stock phrases and short boilerplate stay.
+A text is cut at the ends of phrases, and inside them where a hash of the last few letters says so.
+The same passage is therefore cut at the same places whatever stands around it, with or without
+spaces. From every cut on, the shortest stretch that is long enough is compared by a 64-bit hash of
+its letters and digits, in lower case. Stock phrases and short boilerplate are shorter, and stay.
 """
 
 from __future__ import annotations
@@ -15,10 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadra.llm.spans import BYTE_VALUES, IS_CODE_POINT, Block, blocks, range_hash, repeated, rolling_prefix
+from cuadra.llm.spans import BYTE_VALUES, IS_CODE_POINT, Block, blocks, mix, range_hash, rolling_prefix
 
-#: Fewest words of a phrase that ends a unit, and of a run of repeated units that is removed.
-UNIT_WORDS, RUN_WORDS = 4, 20
+#: A stretch is long enough with so many words, or so many bytes of letters and digits.
+RUN_WORDS, RUN_BYTES = 20, 150
+#: Bytes of letters and digits before a place that decide whether it is a cut.
+CONTEXT = 12
+#: One in so many words begins with a cut. In a run of LONG_WORD bytes or more without a space, one in
+#: so many characters does.
+WORDS_APART, CHARACTERS_APART, LONG_WORD = 8, 16, 48
 
 ENDS_PHRASE = np.zeros(256, bool)
 ENDS_PHRASE[list(b"\n.!?,;:|")] = True
@@ -27,38 +32,55 @@ COUNTS = np.zeros(256, bool)
 COUNTS[list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789")] = True
 COUNTS[128:] = True
 
-SCHEMA = "text_key long, number int, start int, size int, n_words int, again boolean, digest long"
+SCHEMA = "text_key long, start int, size int, again boolean, digest long"
 
 
-def units(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Byte ranges of the units of all texts that hold a word, their word counts and their hashes."""
-    word_starts = block.words[0]
-    ends = np.union1d(np.flatnonzero(ENDS_PHRASE[block.data]) + 1, block.offsets[1:])
-    words = np.diff(np.searchsorted(word_starts, ends), prepend=0)
-    ends = ends[(words >= UNIT_WORDS) | np.isin(ends, block.offsets)]
-    starts = np.append(0, ends)[:-1]
-    words = np.diff(np.searchsorted(word_starts, ends), prepend=0)
-    starts, ends, words = starts[words > 0], ends[words > 0], words[words > 0]
+def stretches(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Byte ranges of the stretches from every cut of all texts, and their hashes."""
+    word_starts, word_ends = block.words
     counted = COUNTS[block.data]
     before = np.append(0, np.cumsum(counted))
     prefix = rolling_prefix(BYTE_VALUES[LOWER_CASE[block.data[counted]]])
-    return starts, ends, words, range_hash(prefix, before[starts], before[ends])
 
+    def chosen(places: np.ndarray, apart: int) -> np.ndarray:
+        first = np.maximum(before[places] - CONTEXT, before[block.offsets[block.text_of(places)]])
+        return places[range_hash(prefix, first, before[places]) % np.uint64(apart) == 0]
 
-def unit_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row per unit: its document, number, range in characters, words, hash, and whether the text had it before."""
+    long = word_ends - word_starts >= LONG_WORD
+    inside = np.zeros(len(block.data) + 1, np.int8)
+    inside[word_starts[long]], inside[word_ends[long]] = 1, -1
+    characters = np.flatnonzero((np.cumsum(inside[:-1], dtype=np.int8) > 0) & IS_CODE_POINT[block.data])
+    phrases = np.flatnonzero(ENDS_PHRASE[block.data]) + 1
+    cuts = np.unique(np.concatenate([block.offsets, phrases, chosen(word_starts, WORDS_APART), chosen(characters, CHARACTERS_APART)]))
+    cuts = cuts[(np.diff(before[cuts], prepend=-1) > 0) | np.isin(cuts, block.offsets)]
+
+    words, size = np.searchsorted(word_starts, cuts), before[cuts]
+    last = np.minimum(np.searchsorted(words, words + RUN_WORDS), np.searchsorted(size, size + RUN_BYTES))
+    first = np.flatnonzero(last < len(cuts))
+    starts, ends = cuts[first], cuts[last[first]]
+    whole = ends <= block.offsets[np.minimum(block.text_of(starts) + 1, len(block))]
+    starts, ends = starts[whole], ends[whole]
+    return starts, ends, range_hash(prefix, before[starts], before[ends])
+
+
+def stands_before(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, digests: np.ndarray) -> np.ndarray:
+    """Whether a stretch equals an earlier one of its text that has ended where it begins."""
+    _, first, same = np.unique(mix(digests ^ mix(text.astype(np.uint64) + np.uint64(1))), return_index=True, return_inverse=True)
+    return starts >= ends[first[same]]
+
+
+def stretch_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One row per stretch: its document, range in characters, hash, and whether the text had it before."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for block in blocks(batch.column(2)):
-                starts, ends, words, digests = units(block)
+                starts, ends, digests = stretches(block)
                 text = block.text_of(starts)
                 chars = np.append(0, np.cumsum(IS_CODE_POINT[block.data]))
-                number = np.arange(len(starts)) - np.searchsorted(text, text)
-                again, _ = repeated(text, digests)
                 rows = pa.array(text + done)
-                values = [(number, np.int32), (chars[starts] - chars[block.offsets[text]], np.int32), (chars[ends] - chars[starts], np.int32), (words, np.int32), (again, bool)]
+                values = [(chars[starts] - chars[block.offsets[text]], np.int32), (chars[ends] - chars[starts], np.int32), (stands_before(text, starts, ends, digests), bool)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(rows), batch.column(1).take(rows), *(pa.array(v.astype(t)) for v, t in values), pa.array(digests.view(np.int64))],
                     ["id", *(c.split()[0] for c in SCHEMA.split(", "))],
@@ -72,15 +94,16 @@ def unit_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, text_key, removed): for each text that repeats passages, their ranges as (start, size) in characters from 0.
 
-    Of equal units the one in the document of the least id is kept, and the first of several there.
+    Of equal stretches the one in the document of the least id is kept, and the first of several there.
     """
-    found = unit_table(docs, id_col, text_col)
+    found = stretch_table(docs, id_col, text_col)
     first = found.groupBy("digest").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     later = found.join(first, "digest").where("again OR NOT id <=> first_id")
-    text = Window.partitionBy("id", "text_key")
-    once = later.select("id", "text_key", "number", "start", "size", "n_words").withColumn("island", F.col("number") - F.dense_rank().over(text.orderBy("number")))
-    runs = once.groupBy("id", "text_key", "island").agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("size")).alias("end"), F.sum("n_words").alias("n_words"))
-    runs = runs.where(F.col("n_words") >= RUN_WORDS)
+    text = Window.partitionBy("id", "text_key").orderBy("start", "end")
+    ranges = later.select("id", "text_key", "start", (F.col("start") + F.col("size")).alias("end")).distinct()
+    apart = F.col("start") > F.coalesce(F.max("end").over(text.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
+    runs = ranges.withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(text.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = runs.groupBy("id", "text_key", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     return runs.groupBy("id", "text_key").agg(F.sort_array(F.collect_list(F.struct("start", (F.col("end") - F.col("start")).alias("size")))).alias("removed"))
 
 

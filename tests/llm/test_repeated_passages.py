@@ -1,5 +1,7 @@
 """Passages shared by documents go everywhere but where they come first; the rest of a text stays."""
 
+import random
+
 from cuadra.llm.repeated_passages import remove_repeated_passages
 
 
@@ -30,5 +32,21 @@ def test_shared_passage_is_kept_once(spark):
         assert cut == [passage] * len(cut) and cut
 
 
+def test_passage_inside_longer_lines(spark):
+    """Made-up texts: a passage without a mark at its ends, after short phrases, and without any space."""
+    chance = random.Random(2)
+    plain = lambda n: " ".join(f"w{chance.randrange(10**6)}" for _ in range(n))
+    signs = lambda n: "".join(chr(chance.randrange(0x4E00, 0x9000)) for _ in range(n))
+    marked = f"Oh, no, {plain(80)}"
+    for passage, rest, gap in ((plain(80), plain, " "), (marked, plain, " "), (signs(400), signs, "")):
+        texts = [gap.join([rest(25 + i), passage, rest(30)]) for i in range(4)]
+        found = remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+        for r in found:
+            at = texts[r.doc_id].index(passage)
+            assert all(at - 1 <= x.start and x.start + x.size <= at + len(passage) + 1 for x in r.removed)
+            assert sum(x.size for x in r.removed) >= 0.6 * len(passage) * (r.doc_id > 0)
+            assert r.doc_id or not r.removed
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
