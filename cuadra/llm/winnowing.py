@@ -1,8 +1,8 @@
 """Document fingerprints by winnowing, as plain column expressions.
 
-A text is read as a row of words, of which long ones are cut. Every run of GRAM words has a hash.
-Of every WINDOW hashes in a row the smallest is kept, the rightmost of equal ones, with its
-position. Two texts that share a run of GRAM + WINDOW - 1 words therefore share at least one
+A text is read as a row of characters without white space. From every character on, a run of GRAM
+has a hash, so that a shared passage has the same hashes wherever it stands in a text. Of every WINDOW hashes in a row the smallest is kept, the rightmost of equal ones, with its
+position. Two texts that share a run of GRAM + WINDOW - 1 characters therefore share at least one
 hash, and a text keeps about 2 / (WINDOW + 1) of its hashes.
 """
 
@@ -13,11 +13,10 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Words in a run, and the most characters of one word.
-GRAM = 3
-WORD = r"\S{1,12}"
+#: Characters in a run.
+GRAM = 12
 #: A power of two: the smallest hash of a window comes from those of its two halves.
-WINDOW = 8
+WINDOW = 32
 
 #: A kept hash and its position in one number, the hash first. Later positions give smaller
 #: numbers, so that the least number is the least hash at its rightmost position.
@@ -33,21 +32,25 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 def winnow(text: Column) -> Column:
     """The kept hashes of a text in order of position, as packed numbers (see hashes and positions).
 
-    NULL counts as an empty text. A text of GRAM words or fewer has one hash, that of all its
-    words; one without words has the hash of nothing.
+    NULL counts as an empty text. A text of GRAM characters or fewer has one hash, that of all.
     """
-    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
-    return _once(words, _winnow_words)
+    return _once(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s+", ""), lambda solid: _once(_runs(solid), _winnow_runs))
 
 
-def _winnow_words(words: Column) -> Column:
-    grams = F.greatest(F.size(words) - GRAM + 1, F.lit(1))
+def _runs(solid: Column) -> Column:
+    """The run from every character on: the pattern looks ahead for it and moves on by one."""
+    found = F.regexp_extract_all(solid, F.lit(f"(?s)(?=(.{{{GRAM}}}))."), F.lit(1))
+    return F.when(F.char_length(solid) > GRAM, found).otherwise(F.array(solid))
 
-    def pack(i: Column) -> Column:
-        low = F.hash(*(F.get(words, i + k - 1) for k in range(GRAM))).cast("long").bitwiseAND(F.lit(0xFFFFFFFF))
-        return F.shiftleft(low, POSITION_BITS) + (LAST_POSITION - i)
 
-    least, width = F.transform(F.sequence(F.lit(1), grams), pack), 1
+def _winnow_runs(runs: Column) -> Column:
+    grams = F.size(runs)
+
+    def pack(run: Column, i: Column) -> Column:
+        low = F.hash(run).cast("long").bitwiseAND(F.lit(0xFFFFFFFF))
+        return F.shiftleft(low, POSITION_BITS) + (LAST_POSITION - 1 - i)
+
+    least, width = F.transform(runs, pack), 1
     while width < WINDOW:  # the last windows reach over the end and are cut off below
         least = _least_of_two(least, width)
         width *= 2
@@ -65,7 +68,7 @@ def hashes(kept: Column) -> Column:
 
 
 def positions(kept: Column) -> Column:
-    """For each kept hash, the number of its first word, from 1."""
+    """For each kept hash, the number of its first character, from 1, white space left out."""
     return F.transform(kept, lambda x: (LAST_POSITION - x.bitwiseAND(F.lit(LAST_POSITION))).cast("int"))
 
 
