@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cuadra.llm.byte_pairs import round_trip_digests
 from cuadra.llm.language_codes import fit_language_model, predict_languages
@@ -14,6 +15,7 @@ from cuadra.llm.pairwise_quality import fit_quality_model, score_quality
 from cuadra.llm.repeated_passages import remove_repeated_passages
 from cuadra.llm.repetition import repetition_report
 from cuadra.llm.sampling import fold
+from cuadra.llm.token_alignment import align_tokens, weigh_links
 from cuadra.llm.weak_toxicity import fit_toxicity_model, score_toxicity
 
 
@@ -66,3 +68,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def length_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's sequences with the batch that each belongs to."""
     return pack_by_length(_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a word-piece vocabulary align in every document.
+
+    groups_sha256 is the digest of the ids between common token ends, '' for a text without tokens.
+    """
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = align_tokens(_table(spark, folder, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    weighed = weigh_links(aligned.select("doc_id", "n_a", "n_b", digest, "pairs", "times"))
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
