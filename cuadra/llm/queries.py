@@ -16,8 +16,12 @@ from cuadra.llm.repeated_passages import remove_repeated_passages
 from cuadra.llm.repetition import repetition_report
 from cuadra.llm.sampling import fold
 from cuadra.llm.token_alignment import align_tokens, weigh_links
+from cuadra.llm.url_verdicts import fit_url_model, host_of, judge_urls, longest_rule, path_of
 from cuadra.llm.weak_toxicity import fit_toxicity_model, score_toxicity
 
+#: Sites and folders whose pages are wanted or not; all others are judged by what these teach.
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -80,3 +84,11 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
     weighed = weigh_links(aligned.select("doc_id", "n_a", "n_b", digest, "pairs", "times"))
     return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by trees that learned from the URLs with a rule."""
+    pages = _table(spark, folder, "pages")
+    ruled = pages.select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")).withColumn("rule", longest_rule(URL_RULES))
+    labelled = ruled.where("rule IS NOT NULL").select("url", F.col("rule").isin([r for r, v in URL_RULES.items() if v == "block"]).alias("blocked"))
+    return judge_urls(pages, URL_RULES, fit_url_model(labelled))
