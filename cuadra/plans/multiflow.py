@@ -39,7 +39,7 @@ from cuadra.schemas import DATE, DETAIL_COLUMNS, FLOW
 ROLES = ((PRIMARY, "primary"), (REVERSAL, "reversal"), (COUNTERPART, "counterpart"))
 
 
-def _sides_by_table(specs: Sequence[FlowSpec]) -> dict[str, list[tuple[str, str, object]]]:
+def sides_by_table(specs: Sequence[FlowSpec]) -> dict[str, list[tuple[str, str, object]]]:
     out: dict[str, list] = {}
     for spec in specs:
         for role, attr in ROLES:
@@ -83,7 +83,7 @@ def routed_rows(tables: Mapping[str, DataFrame], specs: Sequence[FlowSpec], send
     """
     id_columns = {"switch_log": "trace_id", "processor": "rrn", "ledger": "sequence"}
     frames = []
-    for table, sides in _sides_by_table(specs).items():
+    for table, sides in sides_by_table(specs).items():
         sides = [s for s in sides if s[1] in roles]
         if not sides:
             continue

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cuadra.plans import aging
+from cuadra.plans import aging, explain
 from cuadra.plans import operator_views as V
 from cuadra.plans import quality as Q
 from cuadra.plans.flows import INCOMING_EFT, reconcile
@@ -281,3 +281,8 @@ def reversal_lag_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def unmatched_aging(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many unmatched rows are still open after one, two and more business dates."""
     return aging.unmatched_aging(Q.reconcile_all(_tables(spark, source_dir)).detail)
+
+
+def explain_unmatched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unmatched rows of the four flows with their likely causes."""
+    return explain.explain_unmatched(_tables(spark, source_dir))
