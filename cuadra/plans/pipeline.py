@@ -6,8 +6,8 @@ Three stages, each of which can be switched off:
    (both switch-log cycles of originals and reversals, both ledgers and the
    processor file); the delivered dates of the staged tables are replaced;
 2. reconcile: the four flows run over all dates of the range in one plan per
-   flow; each flow's classified rows are persisted once and written as
-   detail, then summary, replacing each (flow, date) of the range;
+   flow; each flow's classified rows are persisted once, and detail and
+   summary replace those of each (flow, date) of the range together;
 3. report: daily detail and summary CSVs for the range, then the monthly and
    global detail roll-ups.
 
@@ -66,7 +66,7 @@ def store_results(warehouse: Warehouse, dates: list, flows: Iterable[str] = tupl
     """Reconcile the flows on the given business dates and replace their stored results.
 
     All flows are classified in one plan whose rows are persisted once, so
-    writing detail and then summary does not repeat the matching; a lost
+    storing detail and summary does not repeat the matching; a lost
     cached block is recomputed from the staged files, which gives the same rows.
     """
     if not dates:
@@ -80,7 +80,7 @@ def store_results(warehouse: Warehouse, dates: list, flows: Iterable[str] = tupl
 
 
 def replace_flow_results(warehouse: Warehouse, results: MultiFlowResult, flows: Iterable[str], dates: Iterable) -> None:
-    """Write the detail and then the control totals of planned flows, classifying their rows once."""
+    """Store the detail and the control totals of planned flows, classifying their rows once."""
     results.classified = results.classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         outcomes = {label for f in flows for label in (

@@ -10,7 +10,8 @@ so readers prune to the dates they need.  Writes replace whole partitions:
   a static overwrite of that partition, so reloading an emptied day clears it.
 
 A rerun after a stop rewrites the same partitions with the same rows, so the
-result equals one uninterrupted run.
+result equals one uninterrupted run.  Results become visible all at once, when
+a run has written both the detail and the control totals (see `current`).
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from cuadra.schemas import DATE, DETAIL_SCHEMA, FLOW, STAGED_COLUMNS, SUMMARY_SCHEMA, staged_schema
+from cuadra.sinks.current import SLOT, CurrentSlots
 from cuadra.sources.staged import LazyTables, path_exists
 
 
@@ -80,6 +82,10 @@ class Warehouse:
     def summary_path(self) -> str:
         return f"{self.root}/results/reconciliation_summary"
 
+    @property
+    def current_path(self) -> str:
+        return f"{self.root}/results/current"
+
     @property
     def quarantine_path(self) -> str:
         return f"{self.root}/quarantine/malformed_amounts"
@@ -96,11 +102,18 @@ class Warehouse:
     def staged_tables(self) -> LazyTables:
         return LazyTables(STAGED_COLUMNS, self.read_staged)
 
+    def _read_results(self, path: str, schema: T.StructType) -> DataFrame:
+        current = CurrentSlots(self.spark, self.current_path)
+        stored = self._read(path, T.StructType([*schema.fields, T.StructField(SLOT, T.StringType())]))
+        return stored.where(current.is_current()).drop(SLOT)
+
     def read_detail(self) -> DataFrame:
-        return self._read(self.detail_path, DETAIL_SCHEMA)
+        """The current detail; read it again after a run, as the next run but one reuses its place."""
+        return self._read_results(self.detail_path, DETAIL_SCHEMA)
 
     def read_summary(self) -> DataFrame:
-        return self._read(self.summary_path, SUMMARY_SCHEMA)
+        """The current control totals, of the same runs as the detail."""
+        return self._read_results(self.summary_path, SUMMARY_SCHEMA)
 
     def import_staged(self, tables: Mapping[str, DataFrame]) -> None:
         """Copy existing staged tables into the warehouse, partitioned by business date."""
@@ -115,18 +128,23 @@ class Warehouse:
 
     def replace_results(self, detail: DataFrame, summary: DataFrame, flows: Iterable[str], dates: Iterable,
                         outcomes: Iterable[str] | None = None) -> None:
-        """Replace each (flow, date) of the detail, then of the summary.
-
-        `outcomes` are the statuses of detail rows.  Given these, the small summary tells which
-        partitions the detail has, and the detail is computed once.
+        """Replace the detail and the control totals of each (flow, date) together.
 
-        The summary is written after the detail, so a complete summary for a
-        date means its detail is complete too.
+        Readers see the new results of all of them at once, after both tables are complete; a run that
+        stops before that changes nothing for them. The control totals, a few rows for each flow and
+        date, are computed once. With `outcomes`, the statuses of detail rows, they also tell which
+        partitions the detail has.
         """
-        pairs = [(f, d) for f in flows for d in dates]
-        present = None
-        if outcomes is not None:
-            counted = summary.where(F.col("status").isin(*outcomes) & (F.col("total") > 0))
-            present = [tuple(r) for r in counted.select(FLOW, DATE).distinct().collect()]
-        replace_partitions(detail.select(*DETAIL_SCHEMA.fieldNames()), self.detail_path, [FLOW, DATE], pairs, present)
-        replace_partitions(summary.select(*SUMMARY_SCHEMA.fieldNames()), self.summary_path, [FLOW, DATE], pairs)
+        current = CurrentSlots(self.spark, self.current_path)
+        totals = [tuple(r) for r in summary.select(*SUMMARY_SCHEMA.fieldNames()).collect()]
+        written = {(r[0], r[1]) for r in totals}
+        pairs = {(f, date.fromisoformat(str(d))) for f in flows for d in dates} | written
+        present = None if outcomes is None else {(r[0], r[1]) for r in totals if r[2] in outcomes and r[3]}
+        columns = [SLOT, FLOW, DATE]
+        replace_partitions(detail.select(*DETAIL_SCHEMA.fieldNames(), current.next_slot_of_row().alias(SLOT)), self.detail_path, columns,
+                           [(current.next_slot(p), *p) for p in written],
+                           None if present is None else [(current.next_slot(p), *p) for p in present])
+        if written:
+            rows = self.spark.createDataFrame([(*r, current.next_slot(r[:2])) for r in totals], T.StructType([*SUMMARY_SCHEMA.fields, T.StructField(SLOT, T.StringType())]))
+            replace_partitions(rows, self.summary_path, columns, present=[(current.next_slot(p), *p) for p in written])
+        current.publish(written, pairs - written)
