@@ -106,6 +106,19 @@ def classify_sides(rows: DataFrame, reversals: DataFrame | None = None,
         n.alias("n"), r.alias("r"), m.alias("m"), outcome.alias("outcome"))
 
 
+def outcome_counts() -> dict[tuple[str, str], Column]:
+    """How many rows of each (side, outcome) a key has, from the columns n, r and m that count its rows.
+
+    These are the totals of `classify` without ranks, for survivors that keep theirs.
+    """
+    n, r, m = F.col("n"), F.col("r"), F.col("m")
+    keyed = F.col("id").isNotNull() & F.col("amount").isNotNull()
+    matched = F.when(keyed, F.greatest(F.least(n, m) - r, F.lit(0))).otherwise(0)
+    cancelled = F.when(keyed, F.least(n, r)).otherwise(0)
+    return {(PRIMARY, CANCELLED): cancelled, (PRIMARY, MATCHED): matched, (PRIMARY, PRIMARY_ONLY): n - cancelled - matched,
+            (COUNTERPART, MATCHED): matched, (COUNTERPART, COUNTERPART_ONLY): m - matched}
+
+
 def survivors(classified: DataFrame) -> DataFrame:
     """Primary rows not cancelled by a reversal, with their ranks."""
     return classified.where((F.col("side") == PRIMARY) & (F.col("outcome") != CANCELLED))

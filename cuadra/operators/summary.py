@@ -79,6 +79,11 @@ def summarize_many(classified: DataFrame, reversals: DataFrame | None, specs) ->
             F.count(F.lit(1)).alias("total"), F.sum(F.col("amount").cast(AMOUNT_TOTAL)).alias("amount"))
         totals = totals.unionByName(
             rev.withColumn("side", F.lit(REVERSAL)).withColumn("outcome", F.lit("reversal")))
+    return stages_of_totals(totals, specs)
+
+
+def stages_of_totals(totals: DataFrame, specs) -> DataFrame:
+    """Summary rows of several flows from their totals by (flow, date, side, outcome); reversals as side 'R'."""
     entries = []
     for spec in specs:
         for status, ord_, parts in spec.stages:

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cuadra.functions import try_amount
-from cuadra.operators.matching import COUNTERPART, KEY, PRIMARY, REVERSAL
+from cuadra.operators.matching import COUNTERPART, COUNTERPART_ONLY, KEY, PRIMARY, PRIMARY_ONLY, REVERSAL, outcome_counts
 from cuadra.operators.normalize import ID_RULES
 from cuadra.operators.senders import SenderList
 from cuadra.plans.flows import FLOWS
@@ -65,23 +65,21 @@ def explain_unmatched(tables: Mapping[str, DataFrame]) -> DataFrame:
     counted = {"n": PRIMARY, "r": REVERSAL, "m": COUNTERPART, "outside_p": OUTSIDE[PRIMARY], "outside_c": OUTSIDE[COUNTERPART]}
     counts = rows.groupBy(FLOW, *KEY).agg(*(F.count(F.when(F.col("side") == side, 1)).alias(name) for name, side in counted.items()))
 
-    n, r, m = F.col("n"), F.col("r"), F.col("m")
-    matched = F.when(F.col("id").isNotNull() & F.col("amount").isNotNull(), F.greatest(F.least(n, m) - r, F.lit(0))).otherwise(0)
-    left = F.when(F.col("id").isNotNull() & F.col("amount").isNotNull(), F.greatest(n - r, F.lit(0))).otherwise(n)
+    outcomes = outcome_counts()
     no_id = F.coalesce(F.col("id") == "", F.lit(True))
     no_key = no_id | F.col("amount").isNull()
     # Rows without an id have no neighbours; they are spread, so that the unset id isn't one group.
     spread = F.when(no_id, F.xxhash64(DATE, "amount")).otherwise(0)
-    still_open = counts.select("*", (left - matched).alias("open_p"), (m - matched).alias("open_c"), no_key.alias("no_key"), spread.alias("spread"))
+    still_open = counts.select("*", outcomes[PRIMARY, PRIMARY_ONLY].alias("open_p"), outcomes[COUNTERPART, COUNTERPART_ONLY].alias("open_c"), no_key.alias("no_key"), spread.alias("spread"))
     still_open = still_open.where("open_p + open_c > 0")
     same_id, same_amount = Window.partitionBy(FLOW, DATE, "id", "spread"), Window.partitionBy(FLOW, "id", "amount", "spread")
     near = still_open.select("*", *(F.sum(f"open_{s}").over(w).alias(f"{name}_{s}") for name, w in (("id", same_id), ("amount", same_amount)) for s in "pc"))
 
-    def found(status: Column, mine: str, other: str, others: Column) -> Column:
-        reason = (F.when(F.col("no_key"), "NO KEY").when((others > 0) & (r > 0), "REVERSED").when(others > 0, "REPEATED")
+    def found(status: Column, mine: str, other: str, rows: str) -> Column:
+        reason = (F.when(F.col("no_key"), "NO KEY").when((F.col(rows) > 0) & (F.col("r") > 0), "REVERSED").when(F.col(rows) > 0, "REPEATED")
                   .when(F.col(f"outside_{other}") > 0, "OUT OF SCOPE").when(F.col(f"id_{other}") > 0, "OTHER AMOUNT")
                   .when(F.col(f"amount_{other}") > 0, "OTHER DATE").otherwise("NOT FOUND"))
         return F.struct(status.alias("status"), F.col(f"open_{mine}").alias("rows"), reason.alias("reason"))
 
-    both = F.array(found(_label(lambda s: s.primary_only_label), "p", "c", m), found(_label(lambda s: s.counterpart_only_label), "c", "p", n))
+    both = F.array(found(_label(lambda s: s.primary_only_label), "p", "c", "m"), found(_label(lambda s: s.counterpart_only_label), "c", "p", "n"))
     return near.select(FLOW, *KEY, F.inline(both)).where("rows > 0").select(FLOW, DATE, "status", "id", "amount", "rows", "reason")

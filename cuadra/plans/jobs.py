@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cuadra.plans import delivery
 from cuadra.plans import ingest as I
 from cuadra.plans.pipeline import STAGES, run_date_range
 from cuadra.plans.quality import quarantine_malformed_amounts, reconcile_all
@@ -87,6 +88,18 @@ def load_processor_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return _load(spark, source_dir, I.PROCESSOR_TABLES).drop("target")
 
 
+# --- before a load --------------------------------------------------------------
+
+def check_delivery(spark: SparkSession, source_dir: str, start: str = "2025-10-30", end: str = "2025-11-02") -> DataFrame:
+    """Faults of the landed files of [start, end], and how many staged rows they would replace."""
+    return delivery.check_delivery(read_staged_tables(spark, source_dir), lines_of(spark, source_dir), start, end)
+
+
+def compare_redelivery_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The control totals that loading the landed files would change."""
+    return delivery.compare_redelivery_totals(read_staged_tables(spark, source_dir), lines_of(spark, source_dir))
+
+
 # --- reports --------------------------------------------------------------------
 
 def _exported(spark: SparkSession, source_dir: str, summaries: bool = False) -> str:

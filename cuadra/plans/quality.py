@@ -348,7 +348,8 @@ def unrouted_feed_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.sum(try_amount("_amount").cast(AMOUNT_TOTAL)).cast(AMOUNT_TOTAL).alias("amount_text_sum"))
 
 
-def _in_scope(table: str) -> Column:
+def in_scope_of_a_flow(table: str) -> Column:
+    """Whether any flow would take a row of a staged table."""
     if table == "ebra_raw":
         return S.switch_log_flow("EBRA").isNotNull()
     if table == "ebrv_raw":
@@ -365,7 +366,7 @@ def quarantine_malformed_amounts(tables: Mapping[str, DataFrame]) -> DataFrame:
         amount = AMOUNT_COLUMN[table]
         parts.append(tables[table].where(amount_is_malformed(amount)).select(
             F.lit(table).alias("feed"), DATE, F.col(ID_COLUMN[table]).alias("raw_id"),
-            F.col(amount).alias("raw_amount"), _in_scope(table).alias("in_scope")))
+            F.col(amount).alias("raw_amount"), in_scope_of_a_flow(table).alias("in_scope")))
     return _union(parts)
 
 

@@ -126,6 +126,13 @@ def parse_fixed_width(lines: DataFrame, prefix: str, layout, raw: bool = False)
     return data.select("file_name", "line_no", *_fixed_fields(layout, raw))
 
 
+def inspect_fixed_width(lines: DataFrame, prefix: str, layout) -> DataFrame:
+    """The parsed lines with `off_layout`: whether a line is shorter or longer than its layout."""
+    width = max(start + size - 1 for _, start, size in layout)
+    data = _data_lines(lines, prefix)
+    return data.select("file_name", "line_no", *_fixed_fields(layout), (F.char_length("_text") != width).alias("off_layout"))
+
+
 def parse_switch_log_lines(lines: DataFrame, raw: bool = False) -> DataFrame:
     return parse_fixed_width(lines, "EBRA/", SWITCH_LOG_LAYOUT, raw)
 
@@ -173,28 +180,17 @@ def without_waiting_files(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("file_name").isin(*waiting)) if waiting else lines
 
 
-def parse_processor_csv(lines: DataFrame, raw: bool = False) -> DataFrame:
-    """Parse processor lines into the six staged columns, bound to each file's header by name.
-
-    A header naming an unknown column, or a line with more fields than its
-    header, fails the query; a column absent from a header is NULL.
-    """
-    heads = processor_headers(lines)
-    unknown = F.exists("columns", lambda c: ~c.isin(*PROCESSOR_COLUMNS))
-    heads = heads.withColumn(
-        "columns", F.when(unknown, F.raise_error(F.concat(
-            F.lit("unknown processor header column in "), F.col("file_name"))).cast("array<string>"))
-        .otherwise(F.col("columns")))
+def _processor_fields(lines: DataFrame, heads: DataFrame) -> DataFrame:
+    """(file_name, line_no, columns, _fields) of each data line: its file's column names and its values in their order."""
     csv = lines.where(F.col("file_name").startswith("SCTEF/"))
     # One header row per landed file: bounded by the number of files, so it is broadcast and a very
     # large file never gathers its lines into one join task.
     data = csv.join(F.broadcast(heads), "file_name").where(F.col("line_no") != F.col("header_no"))
     data = data.where(trim_blanks(F.col("line")) != "")
-    fields = F.split("line", ";", -1)
-    width_ok = F.size(fields) <= F.size("columns")
-    checked = F.when(width_ok, fields).otherwise(F.raise_error(F.concat(
-        F.lit("processor line with more fields than its header in "), F.col("file_name"))).cast("array<string>"))
-    data = data.select("file_name", "line_no", "columns", checked.alias("_fields"))
+    return data.select("file_name", "line_no", "columns", F.split("line", ";", -1).alias("_fields"))
+
+
+def _bound_by_name(raw: bool = False) -> list[Column]:
     out = []
     for name in PROCESSOR_COLUMNS:
         pos = F.array_position("columns", name)
@@ -202,7 +198,38 @@ def parse_processor_csv(lines: DataFrame, raw: bool = False) -> DataFrame:
         out.append(null_missing(value).alias(name))
         if raw:
             out.append(value.alias(f"_raw_{name}"))
-    return data.select("file_name", "line_no", *out)
+    return out
+
+
+def _has_unknown_column() -> Column:
+    return F.exists("columns", lambda c: ~c.isin(*PROCESSOR_COLUMNS))
+
+
+def parse_processor_csv(lines: DataFrame, raw: bool = False) -> DataFrame:
+    """Parse processor lines into the six staged columns, bound to each file's header by name.
+
+    A header naming an unknown column, or a line with more fields than its
+    header, fails the query; a column absent from a header is NULL.
+    """
+    heads = processor_headers(lines).withColumn(
+        "columns", F.when(_has_unknown_column(), F.raise_error(F.concat(
+            F.lit("unknown processor header column in "), F.col("file_name"))).cast("array<string>"))
+        .otherwise(F.col("columns")))
+    data = _processor_fields(lines, heads)
+    checked = F.when(F.size("_fields") <= F.size("columns"), F.col("_fields")).otherwise(F.raise_error(F.concat(
+        F.lit("processor line with more fields than its header in "), F.col("file_name"))).cast("array<string>"))
+    return data.withColumn("_fields", checked).select("file_name", "line_no", *_bound_by_name(raw))
+
+
+def inspect_processor_csv(lines: DataFrame) -> DataFrame:
+    """The parsed lines with their faults, none of which fails the query.
+
+    `off_layout` is true for a line with fewer or more fields than its header, and `refused` where
+    `parse_processor_csv` would fail.
+    """
+    data = _processor_fields(lines, processor_headers(lines))
+    fields, named = F.size("_fields"), F.size("columns")
+    return data.select("file_name", "line_no", *_bound_by_name(), (fields != named).alias("off_layout"), ((fields > named) | _has_unknown_column()).alias("refused"))
 
 
 # ----------------------------------------------------------------------------
