@@ -1,6 +1,7 @@
 """The daily job as a command, for spark-submit.
 
-    spark-submit cuadra/run_daily.py --landing <folder> --warehouse <folder> --reports <folder> \\
+    zip -r cuadra.zip cuadra
+    spark-submit --py-files cuadra.zip run_daily.py --landing <folder> --warehouse <folder> --reports <folder> \\
         --start 2025-10-30 --end 2025-11-02 [--stages load reconcile report] [--malformed quarantine]
 
 It ends with an error status when a stage fails, as when a date lacks a landed file.
