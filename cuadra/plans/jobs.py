@@ -9,13 +9,13 @@ back from storage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cuadra.plans import delivery
+from cuadra.plans import delivery, refresh
 from cuadra.plans import ingest as I
 from cuadra.plans.pipeline import STAGES, run_date_range
 from cuadra.plans.quality import quarantine_malformed_amounts, reconcile_all
-from cuadra.schemas import DETAIL_COLUMNS
+from cuadra.schemas import DATE, DETAIL_COLUMNS, FLOW
 from cuadra.session import new_work_dir
 from cuadra.sinks import reports as R
 from cuadra.sinks.store import Warehouse
@@ -152,6 +152,24 @@ def reconcile_date_range(spark: SparkSession, source_dir: str, start: str = "202
     return result.summary
 
 
+def refresh_stale_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Control totals after a load and a refresh, with the stored detail rows and whether the flow and date was stale.
+
+    All results and reports are stored first; the load then replaces some dates. Source and survivor
+    stages have no detail rows of their own, so theirs are NULL.
+    """
+    warehouse = seeded_warehouse(spark, source_dir, "refresh")
+    reports = f"{warehouse.root}/reports"
+    refresh.refresh_stale_results(warehouse, reports)
+    I.load_landed_files(warehouse, lines_of(spark, source_dir), malformed="quarantine")
+    stale = refresh.refresh_stale_results(warehouse, reports)
+    key = [FLOW, DATE]
+    renewed = spark.createDataFrame([(*place, True) for place in stale], f"{FLOW} string, {DATE} date, refreshed boolean")
+    counted = warehouse.read_detail().groupBy(*key, "status").agg(F.count(F.lit(1)).alias("detail_rows"))
+    table = warehouse.read_summary().join(counted, [*key, "status"], "left").join(F.broadcast(renewed), key, "left")
+    return table.select(*key, "status", "total", "amount", "detail_rows", F.coalesce("refreshed", F.lit(False)).alias("refreshed"))
+
+
 def quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows with a present but malformed amount, written apart from the staged tables and read back."""
     warehouse = Warehouse(spark, new_work_dir(spark, "quarantine"))

@@ -19,7 +19,7 @@ id.  Rerunning with the same inputs rewrites the same partitions and files.
 from __future__ import annotations
 
 import datetime
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -62,7 +62,7 @@ def check_landed(lines: DataFrame, dates: list[datetime.date]) -> None:
 
 
 def store_results(warehouse: Warehouse, dates: list, flows: Iterable[str] = tuple(FLOWS), start=None,
-                  end=None) -> None:
+                  end=None, sources: Mapping[tuple, str] | None = None) -> None:
     """Reconcile the flows on the given business dates and replace their stored results.
 
     All flows are classified in one plan whose rows are persisted once, so
@@ -76,16 +76,17 @@ def store_results(warehouse: Warehouse, dates: list, flows: Iterable[str] = tupl
         results = reconcile_all(warehouse.staged_tables(), flows=flows, dates=dates)
     else:
         results = reconcile_all(warehouse.staged_tables(), start, end, flows)
-    replace_flow_results(warehouse, results, flows, dates)
+    replace_flow_results(warehouse, results, flows, dates, sources)
 
 
-def replace_flow_results(warehouse: Warehouse, results: MultiFlowResult, flows: Iterable[str], dates: Iterable) -> None:
+def replace_flow_results(warehouse: Warehouse, results: MultiFlowResult, flows: Iterable[str], dates: Iterable,
+                         sources: Mapping[tuple, str] | None = None) -> None:
     """Store the detail and the control totals of planned flows, classifying their rows once."""
     results.classified = results.classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         outcomes = {label for f in flows for label in (
             FLOWS[f].matched_label, FLOWS[f].primary_only_label, FLOWS[f].counterpart_only_label)}
-        warehouse.replace_results(results.detail, results.summary, flows, dates, outcomes)
+        warehouse.replace_results(results.detail, results.summary, flows, dates, outcomes, sources)
     finally:
         results.classified.unpersist()
 
@@ -98,16 +99,24 @@ def reconcile_range(warehouse: Warehouse, start, end, flows: Iterable[str] = tup
 
 
 def export_range(warehouse: Warehouse, report_dir: str, start, end, flows: Iterable[str] = tuple(FLOWS)) -> list[str]:
-    """Daily reports of the range from the stored results, then the roll-ups."""
+    """Daily reports of the range from the stored results, then the roll-ups of its months and dates."""
     dates = date_range(start, end)
+    written = export_dates(warehouse, report_dir, dates, flows)
+    return written + roll_up_dates(warehouse.spark, report_dir, dates)
+
+
+def export_dates(warehouse: Warehouse, report_dir: str, dates: list, flows: Iterable[str]) -> list[str]:
+    """Daily reports of the given flows and dates from the stored results."""
     flows = list(flows)
-    in_range = (F.col(DATE) >= F.lit(dates[0])) & (F.col(DATE) <= F.lit(dates[-1])) if dates else F.lit(False)
-    detail = warehouse.read_detail().where(in_range & F.col(FLOW).isin(*flows))
-    summary = warehouse.read_summary().where(in_range & F.col(FLOW).isin(*flows))
-    written = R.export_detail_reports(detail, report_dir, flows, dates)
-    written += R.export_summary_reports(summary, report_dir, flows, dates)
-    written += R.consolidate_monthly(warehouse.spark, report_dir)
-    R.consolidate_all(warehouse.spark, report_dir)
+    wanted = F.col(DATE).isin(dates) & F.col(FLOW).isin(flows)
+    written = R.export_detail_reports(warehouse.read_detail().where(wanted), report_dir, flows, dates)
+    return written + R.export_summary_reports(warehouse.read_summary().where(wanted), report_dir, flows, dates)
+
+
+def roll_up_dates(spark: SparkSession, report_dir: str, dates: list) -> list[str]:
+    """Renew what the given dates change in the roll-ups: their months, and their own parts of the global report."""
+    written = R.consolidate_monthly(spark, report_dir, {f"{day:%Y-%m}" for day in dates})
+    R.consolidate_all(spark, report_dir, dates)
     return written
 
 

@@ -127,13 +127,13 @@ class Warehouse:
         return replace_partitions(rows.select(*cols), self.staged_path(table), [DATE], [(d,) for d in dates], known)
 
     def replace_results(self, detail: DataFrame, summary: DataFrame, flows: Iterable[str], dates: Iterable,
-                        outcomes: Iterable[str] | None = None) -> None:
+                        outcomes: Iterable[str] | None = None, sources: Mapping[tuple, str] | None = None) -> None:
         """Replace the detail and the control totals of each (flow, date) together.
 
         Readers see the new results of all of them at once, after both tables are complete; a run that
         stops before that changes nothing for them. The control totals, a few rows for each flow and
         date, are computed once. With `outcomes`, the statuses of detail rows, they also tell which
-        partitions the detail has.
+        partitions the detail has. `sources` is kept beside each (flow, date).
         """
         current = CurrentSlots(self.spark, self.current_path)
         totals = [tuple(r) for r in summary.select(*SUMMARY_SCHEMA.fieldNames()).collect()]
@@ -147,4 +147,4 @@ class Warehouse:
         if written:
             rows = self.spark.createDataFrame([(*r, current.next_slot(r[:2])) for r in totals], T.StructType([*SUMMARY_SCHEMA.fields, T.StructField(SLOT, T.StringType())]))
             replace_partitions(rows, self.summary_path, columns, present=[(current.next_slot(p), *p) for p in written])
-        current.publish(written, pairs - written)
+        current.publish(written, pairs - written, sources)
