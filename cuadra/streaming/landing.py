@@ -12,9 +12,9 @@ landing folder, in any order and batching.  Each micro-batch, in
    so far for that date, so a date delivered in pieces ends as if delivered
    at once;
 4. optionally refreshes the daily landed totals of the touched feeds and dates;
-5. optionally reconciles the touched dates again and replaces their results.
-   When the internal sender's trace ids change, the outgoing flow is
-   reconciled again on every staged date, since that list spans all dates.
+5. optionally reconciles again the flows and dates whose staged rows changed.
+   These include outgoing transfers of other dates when the internal sender
+   has used one of their trace ids.
 
 Progress is saved in the stream's checkpoint folder, so a restarted stream
 resumes after the last committed batch.  A processor file whose header line
@@ -30,10 +30,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cuadra.functions import try_amount
-from cuadra.operators.senders import sender_rows
-from cuadra.plans.flows import OUTGOING_EFT
 from cuadra.plans.ingest import load_landed_files
-from cuadra.plans.pipeline import store_results
+from cuadra.plans.refresh import refresh_stale_results
 from cuadra.schemas import AMOUNT_TOTAL, DATE, STAGED_COLUMNS
 from cuadra.sinks.store import Warehouse, replace_partitions
 from cuadra.sources import landed as L
@@ -93,29 +91,11 @@ class LandingStream:
                       .where(F.col(DATE).isin(*dates)).select("file_name").collect()]
         lines = L.without_waiting_files(self._lines_of_files(date_files))
 
-        senders_before = self._sender_ids(dates) if self.options.reconcile else None
         load_landed_files(self.warehouse, lines, malformed=self.options.malformed)
         if self.options.totals:
             self._refresh_totals(lines, [(r["feed"], r[DATE]) for r in touched_rows])
         if self.options.reconcile:
-            changed = self._senders_changed(senders_before, dates)
-            self._reconcile(dates, outgoing_everywhere=changed)
-
-    def _sender_ids(self, dates) -> DataFrame:
-        ebra = self.warehouse.read_staged("ebra_raw").where(F.col(DATE).isin(*dates))
-        return sender_rows(ebra).select("trace_id").distinct().checkpoint(eager=True)
-
-    def _senders_changed(self, before: DataFrame, dates) -> bool:
-        after = sender_rows(self.warehouse.read_staged("ebra_raw").where(F.col(DATE).isin(*dates))) \
-            .select("trace_id").distinct()
-        return before.exceptAll(after).limit(1).count() + after.exceptAll(before).limit(1).count() > 0
-
-    def _reconcile(self, dates, outgoing_everywhere: bool) -> None:
-        store_results(self.warehouse, dates)
-        if outgoing_everywhere:
-            ebra = self.warehouse.read_staged("ebra_raw")
-            all_dates = [r[DATE] for r in ebra.select(DATE).distinct().collect()]
-            store_results(self.warehouse, all_dates, [OUTGOING_EFT.name])
+            refresh_stale_results(self.warehouse)
 
     def _refresh_totals(self, lines: DataFrame, touched: list[tuple]) -> None:
         totals = landed_totals(lines)
