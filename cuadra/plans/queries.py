@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from cuadra.plans import aging, explain
 from cuadra.plans import operator_views as V
 from cuadra.plans import quality as Q
-from cuadra.plans.flows import INCOMING_EFT, reconcile
+from cuadra.plans.flows import FLOWS, INCOMING_EFT, reconcile
 from cuadra.plans.pipeline import replace_flow_results
 from cuadra.schemas import DATE
 from cuadra.session import new_work_dir
@@ -25,13 +25,17 @@ def _tables(spark: SparkSession, source_dir: str):
     return read_staged_tables(spark, source_dir)
 
 
-def _flow(spark: SparkSession, source_dir: str, name: str) -> Warehouse:
-    """A new warehouse with the stored detail and control totals of one flow over all dates."""
+def _stored(spark: SparkSession, source_dir: str, flows: list[str]) -> Warehouse:
+    """A new warehouse with the stored detail and control totals of some flows over all dates."""
     warehouse = Warehouse(spark, new_work_dir(spark, "flow"))
-    replace_flow_results(warehouse, Q.reconcile_all(_tables(spark, source_dir), flows=[name]), [name], [])
+    replace_flow_results(warehouse, Q.reconcile_all(_tables(spark, source_dir), flows=flows), flows, [])
     return warehouse
 
 
+def _flow(spark: SparkSession, source_dir: str, name: str) -> Warehouse:
+    return _stored(spark, source_dir, [name])
+
+
 # --- the four flows ---------------------------------------------------------
 
 def incoming_eft_detail(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -203,18 +207,21 @@ def monthly_control_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def count_written(spark: SparkSession, source_dir: str) -> DataFrame:
-    flows = Q.reconcile_all(_tables(spark, source_dir))
-    return Q.count_written(flows.detail, flows.summary)
+    """Rows that a run over all flows and dates has stored."""
+    stored = _stored(spark, source_dir, list(FLOWS))
+    return Q.count_written(stored.read_detail(), stored.read_summary())
 
 
 def list_report_flows(spark: SparkSession, source_dir: str) -> DataFrame:
-    flows = Q.reconcile_all(_tables(spark, source_dir))
-    return Q.list_report_flows(flows.detail, flows.summary)
+    """Flows with stored results on each business date."""
+    stored = _stored(spark, source_dir, list(FLOWS))
+    return Q.list_report_flows(stored.read_detail(), stored.read_summary())
 
 
 def report_label(spark: SparkSession, source_dir: str) -> DataFrame:
-    flows = Q.reconcile_all(_tables(spark, source_dir))
-    return Q.report_labels(flows.detail, flows.summary)
+    """The names in report files of the flows with stored results."""
+    stored = _stored(spark, source_dir, list(FLOWS))
+    return Q.report_labels(stored.read_detail(), stored.read_summary())
 
 
 def report_month(spark: SparkSession, source_dir: str) -> DataFrame:
