@@ -32,7 +32,9 @@ COUNTS = np.zeros(256, bool)
 COUNTS[list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789")] = True
 COUNTS[128:] = True
 
-SCHEMA = "text_key long, start int, size int, again boolean, digest long"
+#: A place is start * 2**32 + size * 2, plus 1 where the text had the stretch before. Every stretch is
+#: shuffled once, so each takes as few bytes as it can.
+SCHEMA = "text_key int, place long, digest long"
 
 
 def stretches(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -70,7 +72,7 @@ def stands_before(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, digest
 
 
 def stretch_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row per stretch: its document, range in characters, hash, and whether the text had it before."""
+    """One row per stretch: its document, place in characters, and hash."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,15 +82,16 @@ def stretch_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 text = block.text_of(starts)
                 chars = np.append(0, np.cumsum(IS_CODE_POINT[block.data]))
                 rows = pa.array(text + done)
-                values = [(chars[starts] - chars[block.offsets[text]], np.int32), (chars[ends] - chars[starts], np.int32), (stands_before(text, starts, ends, digests), bool)]
+                start, size = chars[starts] - chars[block.offsets[text]], chars[ends] - chars[starts]
+                place = (start.astype(np.int64) << 32) + 2 * size + stands_before(text, starts, ends, digests)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(1).take(rows), *(pa.array(v.astype(t)) for v, t in values), pa.array(digests.view(np.int64))],
+                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(place), pa.array(digests.view(np.int64))],
                     ["id", *(c.split()[0] for c in SCHEMA.split(", "))],
                 )
                 done += len(block)
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), text_col).mapInArrow(run, f"id {id_type}, {SCHEMA}")
+    return docs.select(F.col(id_col).alias("id"), F.hash(text_col).alias("text_key"), text_col).mapInArrow(run, f"id {id_type}, {SCHEMA}")
 
 
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -97,10 +100,11 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Of equal stretches the one in the document of the least id is kept, and the first of several there.
     """
     found = stretch_table(docs, id_col, text_col)
-    first = found.groupBy("digest").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    later = found.join(first, "digest").where("again OR NOT id <=> first_id")
+    first_id = F.min("id").over(Window.partitionBy("digest"))
+    later = found.withColumn("first_id", first_id).where("place % 2 = 1 OR NOT id <=> first_id")
+    start, size = F.shiftright("place", 32).cast("int"), F.shiftright(F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)), 1).cast("int")
     text = Window.partitionBy("id", "text_key").orderBy("start", "end")
-    ranges = later.select("id", "text_key", "start", (F.col("start") + F.col("size")).alias("end")).distinct()
+    ranges = later.select("id", "text_key", start.alias("start"), (start + size).alias("end")).distinct()
     apart = F.col("start") > F.coalesce(F.max("end").over(text.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
     runs = ranges.withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(text.rowsBetween(Window.unboundedPreceding, 0)))
     runs = runs.groupBy("id", "text_key", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
@@ -115,7 +119,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     of docs that is named removed is replaced; all others stay.
     """
     runs = repeated_runs(docs, id_col, text_col).select(F.col("id").alias("_id"), F.col("text_key").alias("_key"), F.col("removed").alias("_removed"))
-    joined = docs.drop("removed").join(runs, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_key")), "left")
+    joined = docs.drop("removed").join(runs, F.col(id_col).eqNullSafe(F.col("_id")) & (F.hash(text_col) == F.col("_key")), "left")
     begins = F.concat(F.array(F.lit(0)), F.transform("_removed", lambda r: r["start"] + r["size"]))
     ends = F.concat(F.transform("_removed", lambda r: r["start"]), F.array(F.char_length(text_col)))
     kept = F.array_join(F.zip_with(begins, ends, lambda a, b: F.substring(F.col(text_col), a + 1, b - a)), "")
