@@ -58,6 +58,7 @@ class BytePairs:
         self.ranks, self.split = ranks, regex.compile(pattern)
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.pieces = _Remembered(lambda piece: " ".join([str(ranks[t]) for t in self.encode_piece(piece.encode())]))
+        self.sizes = _Remembered(lambda piece: len(self.encode_piece(piece.encode())))
         self.decoded = _Remembered(lambda ids: self.decode(map(int, ids.split())))
         self.pairs: dict[tuple[bytes, bytes], bool] = {}
 
@@ -116,6 +117,10 @@ class BytePairs:
         """For each piece of a text its ids, written as decimal numbers with spaces between."""
         return list(map(self.pieces.__getitem__, self.split.findall(text)))
 
+    def count(self, text: str) -> int:
+        """The number of tokens of a text."""
+        return sum(map(self.sizes.__getitem__, self.split.findall(text)))
+
     def decode(self, ids: Iterable[int]) -> bytes:
         """The bytes that ids stand for; concatenation is the whole join, so it is done at once."""
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -139,6 +144,14 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     return _over_batches(docs, vocabulary, id_col, text_col, rows, ["n_tokens long", "ids array<int>"])
 
 
+def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, n_tokens) for each row of docs; NULL counts as an empty text."""
+    def rows(coder: BytePairs, batch: pa.RecordBatch) -> list[pa.Array]:
+        return [pa.array([coder.count(text or "") for text in batch.column(1).to_pylist()], pa.int64())]
+
+    return _over_batches(docs, vocabulary, id_col, text_col, rows, ["n_tokens long"])
+
+
 def round_trip_digests(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_tokens, ids_sha256, decoded_sha256) for each row: digests of its ids and of the bytes they decode to.
 

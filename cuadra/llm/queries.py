@@ -27,6 +27,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def rank_file() -> str:
+    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def language_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document; a fifth of the documents is held out of fitting."""
     docs = _table(spark, folder, "documents")
@@ -55,8 +60,7 @@ def pairwise_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text they decode to."""
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return round_trip_digests(_table(spark, folder, "documents"), vocabulary)
+    return round_trip_digests(_table(spark, folder, "documents"), rank_file())
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +75,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def length_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's sequences with the batch that each belongs to."""
-    return pack_by_length(_table(spark, folder, "documents"))
+    return pack_by_length(_table(spark, folder, "documents"), rank_file())
 
 
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,15 @@
-"""Bucket lengths against all possible choices, and batches that hold every word once."""
+"""Bucket lengths against all possible choices, and batches that hold every token once."""
 
+import os
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
 
 from cuadra.llm import length_buckets as lb
+from cuadra.llm.byte_pairs import BytePairs, load_ranks
+
+VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def test_least_padding_of_all_choices():
@@ -20,20 +24,25 @@ def test_least_padding_of_all_choices():
             assert least == padding(found) == min(padding([*c, int(lengths[-1])]) for c in choices)
 
 
-def test_batches_hold_every_word_once(spark):
+def test_batches_hold_every_token_once(spark):
     sizes = [0, 1, 1, 5, 4096, 4097, 9000, *range(10, 400, 3)]
-    rows = [(i, "w " * n, 0) for i, n in enumerate(sizes)] + [(3, "w " * 5, 0), (None, None, 0), (99999, "x" * 50000, 0)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, group int")
-    found = lb.pack_by_length(docs).collect()
-    words = Counter()
+    texts = [(i, " the" * n) for i, n in enumerate(sizes)] + [(3, " the" * 5), (None, None), (99999, "数据处理与分析" * 5000), (99998, "x\n\n  y's 12  ")]
+    docs = spark.createDataFrame([(i, t, 0, 0) for i, t in texts], "doc_id long, text string, group int, size int")
+    found = lb.pack_by_length(docs, VOCABULARY).collect()
+    coder = BytePairs(load_ranks(open(VOCABULARY, encoding="ascii").read()))
+    expected, tokens, sequences = Counter(), Counter(), {}
+    for i, text in texts:
+        expected[i] += len(coder.encode(text or ""))
     for r in found:
-        words[r.doc_id] += r.n_words
-        assert r.n_words <= r.bucket_length and r.first_word == r.part * lb.LONGEST
-    assert all(words[i] == n + 5 * (i == 3) for i, n in enumerate(sizes)) and words[None] == 0 and words[99999] == 1
+        tokens[r.doc_id] += r.n_tokens
+        sequences.setdefault(r.doc_id, []).append(r.first_token)
+        assert r.n_tokens <= r.bucket_length <= lb.LONGEST and r.first_token == r.part * lb.LONGEST
+    assert tokens == expected and tokens[5] == 4097 and set(sequences) == set(expected)
+    assert len(sequences[99999]) == -(-expected[99999] // lb.LONGEST) > 5  # a text without spaces is split as well
     assert len({(r.bucket_length, r.group, r.batch, r.slot) for r in found}) == len(found)
     batches = Counter((r.bucket_length, r.group, r.batch) for r in found)
     assert all(length * n <= lb.BUDGET for (length, _, _), n in batches.items())
 
 
 def test_empty_table(spark):
-    assert lb.pack_by_length(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+    assert lb.pack_by_length(spark.createDataFrame([], "doc_id long, text string"), VOCABULARY).count() == 0
