@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cuadra.llm.length_buckets import pack_by_length
 from cuadra.llm.near_duplicates import near_duplicate_classes
 from cuadra.llm.pairwise_quality import features, fit_quality_model
+from cuadra.llm.queries import rank_file
 from cuadra.llm.repeated_passages import remove_repeated_passages
 from cuadra.llm.repetition import measure, verdicts
 from cuadra.llm.scratch import stored
@@ -38,8 +39,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' sequences in batches of like length."""
-    return pack_by_length(docs)
+    """The documents' sequences of tokens in batches of like length."""
+    return pack_by_length(docs, rank_file())
 
 
 STAGES = [
