@@ -13,15 +13,19 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 
 #: The pieces of a text that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: A run of white space on which the tokenizer library may run out of stack.
+LONG_SPACE = regex.compile(r"\s{5000}")
+
 #: Up to this many bytes a piece is merged directly.
 LEAF = 24
 #: Pieces and pairs whose encodings a task remembers before it begins anew.
@@ -58,10 +62,13 @@ class BytePairs:
         self.ranks, self.split = ranks, regex.compile(pattern)
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.pieces = _Remembered(lambda piece: " ".join([str(ranks[t]) for t in self.encode_piece(piece.encode())]))
-        self.sizes = _Remembered(lambda piece: len(self.encode_piece(piece.encode())))
         self.decoded = _Remembered(lambda ids: self.decode(map(int, ids.split())))
         self.pairs: dict[tuple[bytes, bytes], bool] = {}
 
+    @cached_property
+    def library(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("ranks", pat_str=self.split.pattern, mergeable_ranks=self.ranks, special_tokens={})
+
     def merge(self, data: bytes) -> Tokens:
         """Merge the neighbours of lowest rank, the leftmost first, until no two of them form a token."""
         parts = [data[i : i + 1] for i in range(len(data))]
@@ -118,8 +125,8 @@ class BytePairs:
         return list(map(self.pieces.__getitem__, self.split.findall(text)))
 
     def count(self, text: str) -> int:
-        """The number of tokens of a text."""
-        return sum(map(self.sizes.__getitem__, self.split.findall(text)))
+        """The number of tokens of a text, from the tokenizer library where that can take the text."""
+        return len(self.encode(text) if LONG_SPACE.search(text) else self.library.encode_ordinary(text))
 
     def decode(self, ids: Iterable[int]) -> bytes:
         """The bytes that ids stand for; concatenation is the whole join, so it is done at once."""

@@ -49,3 +49,8 @@ def test_every_row_is_encoded(spark):
     digests = {r.doc_id: r for r in round_trip_digests(docs, VOCABULARY).collect()}
     assert digests[2].ids_sha256 == digests[3].decoded_sha256 == "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"
     assert encode_texts(docs.limit(0), VOCABULARY).count() == 0
+
+
+def test_counts_equal_the_ids(coders):
+    for text in [*odd_texts(), " " * 2_000_000 + "x", "\n \n" * 300_000 + "b"]:
+        assert coders[0].count(text) == len(coders[0].encode(text))
