@@ -155,9 +155,12 @@ def remaining_pairs(members: DataFrame) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, class_id) for each row of docs; class_id is the least id of the texts in its class.
+    """(id, text_key, class_id, class_key) for each row of docs.
 
-    Equal texts are in one class, those without a word too. A NULL text is a class of its own.
+    The keys are 64-bit hashes of texts. class_id and class_key are those of the first text of the
+    class, by id and then by key. Together they name the class, so that unrelated texts under one id
+    stay apart. Equal texts are in one class, those without a word too. NULL texts of one id are a
+    class of their own. A NULL id comes last.
     Classes are transitive: every text is similar to some other of its class, not to all.
     """
     rows = stored(bag_table(docs, id_col, text_col), "signatures")
@@ -185,6 +188,24 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     links = links.unionAll(stored(compare(rest, bags), "similar"))
 
     classes = connected_components(links)
-    found = rows.join(classes, rows["bag"] == classes["node"], "left").select("id", F.coalesce("component", "bag").alias("class"))
-    first = found.where("class IS NOT NULL").groupBy("class").agg(F.min("id").alias("class_id"))
-    return found.join(first, "class", "left").select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"))
+    found = rows.join(classes, rows["bag"] == classes["node"], "left").select("id", "text_key", F.coalesce("component", "bag").alias("class"))
+    least = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key"))
+    first = stored(found.where("class IS NOT NULL").groupBy("class").agg(least.alias("first")), "classes")  # a large class can then be split
+    own = F.col("first").isNull()
+    return found.join(first, "class", "left").select(
+        F.col("id").alias(id_col), "text_key",
+        F.when(own, F.col("id")).otherwise(F.col("first.id")).alias("class_id"),
+        F.when(own, F.col("text_key")).otherwise(F.col("first.text_key")).alias("class_key"),
+    )
+
+
+def first_of_each_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """docs without the rows that repeat or nearly repeat another: the first text of each class stays, once.
+
+    Of rows that are equal in id and text any one stays. All columns are kept, whatever their names.
+    """
+    classes = near_duplicate_classes(docs, id_col, text_col)
+    first = classes.where(F.col(id_col).eqNullSafe(F.col("class_id")) & (F.col("text_key") == F.col("class_key")))
+    first = first.select(F.xxhash64(id_col).alias("id_key"), "text_key").distinct()
+    rows = docs.select(F.xxhash64(id_col).alias("id_key"), F.xxhash64(text_col).alias("text_key"), F.struct("*").alias("row"))
+    return rows.join(first, ["id_key", "text_key"], "left_semi").dropDuplicates(["id_key", "text_key"]).select("row.*")

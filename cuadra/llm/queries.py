@@ -64,7 +64,7 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """The near-duplicate class of every document, named by its least doc_id."""
+    """The near-duplicate class of every document, named by its first document's doc_id and text hash."""
     return near_duplicate_classes(_table(spark, folder, "documents"))
 
 

@@ -98,10 +98,11 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """(id, text_key, removed): for each text that repeats passages, their ranges as (start, size) in characters from 0.
 
     Of equal stretches the one in the document of the least id is kept, and the first of several there.
+    Among texts of one id, a hash of the text decides. NULL ids come last.
     """
     found = stretch_table(docs, id_col, text_col)
-    first_id = F.min("id").over(Window.partitionBy("digest"))
-    later = found.withColumn("first_id", first_id).where("place % 2 = 1 OR NOT id <=> first_id")
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key")).over(Window.partitionBy("digest"))
+    later = found.withColumn("first", first).where("place % 2 = 1 OR NOT (id <=> first.id AND text_key = first.text_key)")
     start, size = F.shiftright("place", 32).cast("int"), F.shiftright(F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)), 1).cast("int")
     text = Window.partitionBy("id", "text_key").orderBy("start", "end")
     ranges = later.select("id", "text_key", start.alias("start"), (start + size).alias("end")).distinct()
@@ -111,17 +112,18 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return runs.groupBy("id", "text_key").agg(F.sort_array(F.collect_list(F.struct("start", (F.col("end") - F.col("start")).alias("size")))).alias("removed"))
 
 
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """docs with repeated passages cut out of the text, and their former ranges in the new column removed.
+def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ranges_col: str = "removed") -> DataFrame:
+    """docs with repeated passages cut out of the text, and their former ranges in the new column `ranges_col`.
 
     Ranges count characters from 0 in the original text. A NULL or empty text stays as it is. Rows
     that are equal in id and text are one document, so neither is cut for the other. A column
-    of docs that is named removed is replaced; all others stay.
+    of docs that is named like the new one is replaced; all others stay.
     """
-    runs = repeated_runs(docs, id_col, text_col).select(F.col("id").alias("_id"), F.col("text_key").alias("_key"), F.col("removed").alias("_removed"))
-    joined = docs.drop("removed").join(runs, F.col(id_col).eqNullSafe(F.col("_id")) & (F.hash(text_col) == F.col("_key")), "left")
-    begins = F.concat(F.array(F.lit(0)), F.transform("_removed", lambda r: r["start"] + r["size"]))
-    ends = F.concat(F.transform("_removed", lambda r: r["start"]), F.array(F.char_length(text_col)))
-    kept = F.array_join(F.zip_with(begins, ends, lambda a, b: F.substring(F.col(text_col), a + 1, b - a)), "")
-    columns = [F.when(F.col("_removed").isNull(), F.col(c)).otherwise(kept).alias(c) if c == text_col else F.col(c) for c in docs.columns if c != "removed"]
-    return joined.select(*columns, F.coalesce("_removed", F.array().cast("array<struct<start:int,size:int>>")).alias("removed"))
+    text, removed = F.col(f"docs.`{text_col}`"), F.col("runs.removed")
+    same = F.col(f"docs.`{id_col}`").eqNullSafe(F.col("runs.id")) & (F.hash(text) == F.col("runs.text_key"))
+    joined = docs.alias("docs").join(repeated_runs(docs, id_col, text_col).alias("runs"), same, "left")
+    begins = F.concat(F.array(F.lit(0)), F.transform(removed, lambda r: r["start"] + r["size"]))
+    ends = F.concat(F.transform(removed, lambda r: r["start"]), F.array(F.char_length(text)))
+    kept = F.array_join(F.zip_with(begins, ends, lambda a, b: F.substring(text, a + 1, b - a)), "")
+    columns = [F.when(removed.isNull(), text).otherwise(kept).alias(c) if c == text_col else F.col(f"docs.`{c}`") for c in docs.columns if c != ranges_col]
+    return joined.select(*columns, F.coalesce(removed, F.array().cast("array<struct<start:int,size:int>>")).alias(ranges_col))

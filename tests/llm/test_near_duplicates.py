@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cuadra.llm.bag_minhash import shingles, signatures
-from cuadra.llm.near_duplicates import bag_table, bags_of, near_duplicate_classes, remaining_pairs, shared_shingles
+from cuadra.llm.near_duplicates import bag_table, bags_of, first_of_each_class, near_duplicate_classes, remaining_pairs, shared_shingles
 from cuadra.llm.spans import blocks
 
 
@@ -81,3 +81,13 @@ def test_repeated_ids_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (1, "other words"), (None, "a b c d e f"), (None, None)], "doc_id long, text string")
     assert sorted(str(r.class_id) for r in near_duplicate_classes(docs).collect()) == ["1", "1", "1", "1", "None"]
     assert near_duplicate_classes(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_class_stays(spark):
+    same, near = " ".join(f"w{i}" for i in range(100)), " ".join(f"w{i}" for i in range(1, 101))
+    rows = [(1, same), (1, same), (1, "other words"), (1, None), (1, None), (2, near), (None, same), (None, None), (3, ""), (4, " ")]
+    docs = spark.createDataFrame([(i, t, 0, 0, 0, 0) for i, t in rows], "doc_id long, text string, text_key int, id_key int, row int, class_id int")
+    found = first_of_each_class(docs)
+    assert found.columns == docs.columns
+    expected = [(1, same), (1, "other words"), (1, None), (None, None), (3, "")]
+    assert sorted(map(str, ((r.doc_id, r.text) for r in found.collect()))) == sorted(map(str, expected))

@@ -48,5 +48,19 @@ def test_passage_inside_longer_lines(spark):
             assert r.doc_id or not r.removed
 
 
+def test_texts_that_share_an_id(spark):
+    """Of a passage in different texts of one id, or of none, one stays; rows of one id and text are one document."""
+    passage = " ".join(sentence(f"p{k}") for k in range(6))
+    for i in (7, None):
+        texts = [f"{sentence(tag)} {passage} {sentence(tag + 'x')}" for tag in "abcc"]
+        docs = spark.createDataFrame([(i, t, 0, 0, 0) for t in texts], "doc_id long, text string, _removed int, id int, text_key int")
+        found = remove_repeated_passages(docs).collect()
+        whole = {r.text for r in found if passage in r.text}
+        assert len(found) == 4 and len(whole) == 1
+        assert all(bool(r.removed) == (passage not in r.text) for r in found)
+    docs = spark.createDataFrame([(None, texts[0]), (5, texts[1])], "doc_id long, text string")
+    assert [r.doc_id for r in remove_repeated_passages(docs).collect() if not r.removed] == [5]
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
