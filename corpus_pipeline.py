@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadra.llm.length_buckets import pack_by_length
-from cuadra.llm.near_duplicates import near_duplicate_classes
+from cuadra.llm.near_duplicates import first_of_each_class
 from cuadra.llm.pairwise_quality import features, fit_quality_model
 from cuadra.llm.queries import rank_file
 from cuadra.llm.repeated_passages import remove_repeated_passages
@@ -16,25 +16,25 @@ from cuadra.llm.spans import keep_texts
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that score above the threshold of a model fitted on the labelled ones."""
+    """Documents that score above the threshold of a model fitted on the labelled ones; all, where none is labelled."""
     model = fit_quality_model(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return keep_texts(docs, lambda block: model.score(features(block)) >= 0.5) if model else docs
 
 
 def keep_varied(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that don't repeat themselves too much."""
+    """Documents that don't repeat themselves too much and have ten words or more, so no NULL or empty text."""
     return keep_texts(docs, lambda block: verdicts(measure(block))[1])
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document of the least id from each class of near duplicates; ids tell documents apart."""
-    first = near_duplicate_classes(docs).where("doc_id <=> class_id").select(F.col("class_id").alias("first_id")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+    """The first document of each class of near duplicates, by id. Repeated rows go; texts that share an id are separate documents."""
+    return first_of_each_class(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the passages that an earlier one holds; one that is nothing else goes."""
-    cut = remove_repeated_passages(docs).where(r"size(removed) = 0 OR text RLIKE '\\S'").drop("removed")
+    """Documents without the passages that an earlier one holds; one that is nothing else goes. NULL and empty texts stay."""
+    ranges = "_".join(["removed", *docs.columns])  # longer than any column's name, so a new one
+    cut = remove_repeated_passages(docs, ranges_col=ranges).where((F.size(ranges) == 0) | F.col("text").rlike(r"\S"))
     return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
