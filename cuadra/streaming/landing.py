@@ -45,7 +45,8 @@ class LandingOptions:
     reconcile: bool = False
     totals: bool = True
     max_files_per_trigger: int | None = None
-    malformed: str = "keep"  # or "quarantine", as in a load
+    #: As in a load, or "skip": staged like any row, and left out of the results instead of failing the stream.
+    malformed: str = "keep"
 
 
 class LandingStream:
@@ -88,14 +89,15 @@ class LandingStream:
         touched_rows = touched.collect()
         dates = sorted({r[DATE] for r in touched_rows})
         date_files = [r["file_name"] for r in L.stamp_business_date(self._stored_lines())
-                      .where(F.col(DATE).isin(*dates)).select("file_name").collect()]
+                      .where(F.col(DATE).isin(*dates)).select("file_name").distinct().collect()]
         lines = L.without_waiting_files(self._lines_of_files(date_files))
 
-        load_landed_files(self.warehouse, lines, malformed=self.options.malformed)
+        skip = self.options.malformed == "skip"
+        load_landed_files(self.warehouse, lines, malformed="keep" if skip else self.options.malformed)
         if self.options.totals:
             self._refresh_totals(lines, [(r["feed"], r[DATE]) for r in touched_rows])
         if self.options.reconcile:
-            refresh_stale_results(self.warehouse)
+            refresh_stale_results(self.warehouse, skip_malformed=skip)
 
     def _refresh_totals(self, lines: DataFrame, touched: list[tuple]) -> None:
         totals = landed_totals(lines)

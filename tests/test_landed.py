@@ -6,7 +6,7 @@ import datetime
 
 import pytest
 
-from cuadra.schemas import SWITCH_LOG_LAYOUT
+from cuadra.schemas import SENDER_ACCOUNT, SENDER_NAME, SENDER_RUT, SWITCH_LOG_LAYOUT
 from cuadra.sinks.store import Warehouse
 from cuadra.sources import landed as L
 from cuadra.streaming.landing import LandingOptions, LandingStream
@@ -121,6 +121,21 @@ def test_stream_fails_on_a_bad_file_and_keeps_staged_rows(spark, scratch, fault)
     assert warehouse.read_staged("sctef_raw").count() == 1
 
 
+def test_stream_reconciles_around_a_malformed_amount(spark, scratch):
+    """Such a row stays staged and counts in no result; its trace id still counts as the internal sender's."""
+    warehouse = Warehouse(spark, f"{scratch}/warehouse")
+    options = LandingOptions(totals=False, reconcile=True, malformed="skip")
+    stream = LandingStream(spark, f"{scratch}/in/*", warehouse, f"{scratch}/progress", options)
+    # Made-up lines for the test: two outgoing transfers, and one of the internal sender with a malformed amount.
+    outgoing = {**FIELDS, "destination_bank": "0012"}
+    sender = {**outgoing, "amount": "1,500", "origin_rut": SENDER_RUT, "origin_account": SENDER_ACCOUNT, "origin_name": SENDER_NAME}
+    landed = [outgoing, {**outgoing, "trace_id": "000000000777"}, sender]
+    lines(spark, [("EBRA/EBRA_C1_2025-10-01.txt", i, fixed_line(f)) for i, f in enumerate(landed)]).write.parquet(f"{scratch}/in/first")
+    stream.run_available()
+    assert warehouse.read_staged("ebra_raw").count() == 3
+    assert [(r["id"], r["amount"]) for r in warehouse.read_detail().collect()] == [("777", 15000)]
+
+
 def test_other_files_are_no_cycle(spark):
     rows = [("EBRA/OTHER.txt", 1, SWITCH), ("EBRA/EBRA_C1_2025-10-01.txt", 1, SWITCH)]
     assert [(r["feed"], r["rows"]) for r in L.union_cycles(lines(spark, rows)).collect()] == [("EBRA", 1)]
