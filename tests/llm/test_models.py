@@ -84,6 +84,18 @@ def test_pair_fit_matches_gradient_descent_over_all_pairs():
     assert abs(rejected.mean() - (~good).mean()) <= 1 / 80
 
 
+def test_pair_fit_leaves_no_slope_over_all_pairs():
+    random = np.random.default_rng(5)
+    rows = random.normal(size=(500, 3))
+    good = rows @ [1.0, -1.0, 0.3] + random.normal(size=500) > 0.8
+    model = fit_pairs(rows, good)
+    scaled = (rows - model.centre) / model.scale
+    apart = (scaled[good][:, None] - scaled[~good]).reshape(-1, 3)
+    slope = (1 / (1 + np.exp(apart @ model.weights))) @ apart / len(apart) - PENALTY * model.weights
+    assert np.abs(slope).max() < 2e-4
+    assert (model.score(rows) < 0.5).sum() == (~good).sum()
+
+
 def test_pair_fit_with_one_kind_only():
     rows = np.random.default_rng(1).normal(size=(5, 3))
     assert (fit_pairs(rows, np.ones(5, bool)).score(rows) > 0.5).all()
