@@ -1,14 +1,5 @@
 """Intermediate tables in the shared checkpoint folder, which lost executors can't take along."""
 
-from __future__ import annotations
+from cuadra.session import stored
 
-from pyspark.sql import DataFrame
-
-from cuadra.session import new_work_dir
-
-
-def stored(table: DataFrame, purpose: str) -> DataFrame:
-    """Write a table to a new shared folder and return it as read from there."""
-    path = new_work_dir(table.sparkSession, purpose)
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+__all__ = ["stored"]

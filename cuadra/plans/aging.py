@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from cuadra.plans.quality import unmatched
+from cuadra.plans.quality import unmatched_side
 from cuadra.schemas import AMOUNT_TOTAL, DATE, FLOW
+from cuadra.session import stored
 
 KEY = (FLOW, "id", "amount")
 
@@ -15,13 +16,16 @@ def unmatched_aging(detail: DataFrame) -> DataFrame:
 
     Within one flow, id and amount, the k-th unmatched rows of both sides by date clear each other
     on the later of their dates.  Rows with a NULL id or amount stay open.  A key's rows are counted
-    per date first, so a key with very many rows costs no more than its dates.
+    per date first, so a key with very many rows costs no more than its dates.  The counts are stored,
+    so the detail is read once.
     """
-    runs = detail.select(DATE).distinct()
+    side = unmatched_side()
+    key = [F.when(side.isNotNull(), F.col(c)).alias(c) for c in KEY[1:]]  # matched rows only tell which dates there are
+    counts = stored(detail.groupBy(FLOW, *key, "status", side.alias("side"), DATE).agg(F.count(F.lit(1)).alias("n")), "aging")
+    runs = counts.select(DATE).distinct()
     number = runs.sparkSession.createDataFrame(
         [(r[DATE], i) for i, r in enumerate(runs.orderBy(DATE).collect())], f"{DATE} date, run int")
-    open_rows = unmatched(detail).withColumnRenamed("unmatched_side", "side")
-    counted = open_rows.groupBy(*KEY, "status", "side", DATE).agg(F.count(F.lit(1)).alias("n")).join(F.broadcast(number), DATE)
+    counted = counts.where(F.col("side").isNotNull()).join(F.broadcast(number), DATE)
     by_date = Window.partitionBy(*KEY, "side").orderBy("run").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = counted.withColumn("last", F.sum("n").over(by_date)).withColumn("first", F.col("last") - F.col("n"))
 
