@@ -14,6 +14,7 @@ from cuadra.plans.quality import reconcile_all
 from cuadra.schemas import DATE
 from cuadra.sinks import reports as R
 from cuadra.sinks.current import CurrentSlots
+from cuadra.sinks.files import join_files
 from cuadra.sinks.store import Warehouse, replace_partitions
 from tests.helpers import D1, D2, processor_row, switch_row, tables
 
@@ -116,6 +117,36 @@ def test_reports_bom_replacement_and_stable_rollups(spark, scratch):
     assert R.read_daily_detail_reports(spark, scratch).where("reconciliation_date = '2025-10-02'").count() == 0
 
 
+def test_one_file_for_a_month_from_many_tasks(spark, scratch, monkeypatch):
+    """No task reads the whole month, and its one file is complete, also when it replaces an older one."""
+    rows = [processor_row(rrn=f"{i:012d}", from_acc='ñ"b,c', date=day) for i in range(1, 60) for day in (D1, D2)]
+    R.export_detail_reports(reconcile_all(tables(spark, sctef=rows[:9]), flows=["INCOMING EFT"]).detail, scratch)
+    R.consolidate_monthly(spark, scratch)
+    R.export_detail_reports(reconcile_all(tables(spark, sctef=rows), flows=["INCOMING EFT"]).detail, scratch)
+    parts = []
+
+    def join(spark, folder, header):
+        parts.append(len(glob.glob(f"{folder.removeprefix('file:')}/part-*")))
+        return join_files(spark, folder, header)
+
+    monkeypatch.setattr(R, "join_files", join)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        assert R.consolidate_monthly(spark, scratch) == ["DETAIL_2025-10.csv"]
+        R.consolidate_all(spark, scratch, single_file=True)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(parts) == 2 and min(parts) > 2
+    for name in ("DETAIL_2025-10.csv", "DETAIL_ALL.csv"):
+        with open(os.path.join(scratch, name), encoding="utf-8", newline="") as f:
+            found = list(csv.DictReader(f))
+        assert sorted((r["id"], r["reconciliation_date"]) for r in found) == sorted((str(i), str(day)) for i in range(1, 60) for day in (D1, D2))
+        assert {r["origin_account"] for r in found} == {'ñ"b,c'}
+    assert R.read_monthly_reports(spark, scratch).count() == R.read_all_report(spark, scratch).count() == len(rows)
+    assert not glob.glob(f"{scratch}/_staging*")
+
+
 def test_quotes_in_values_follow_the_csv_convention(spark, scratch):
     t = tables(spark, sctef=[processor_row(from_acc='a"b,c')])
     (name,) = R.export_detail_reports(reconcile_all(t, flows=["INCOMING EFT"]).detail, scratch)
