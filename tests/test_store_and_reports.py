@@ -14,7 +14,7 @@ from cuadra.plans.quality import reconcile_all
 from cuadra.schemas import DATE
 from cuadra.sinks import reports as R
 from cuadra.sinks.current import CurrentSlots
-from cuadra.sinks.files import join_files
+from cuadra.sinks.files import join_files, join_folders
 from cuadra.sinks.store import Warehouse, replace_partitions
 from tests.helpers import D1, D2, processor_row, switch_row, tables
 
@@ -147,6 +147,39 @@ def test_one_file_for_a_month_from_many_tasks(spark, scratch, monkeypatch):
     assert not glob.glob(f"{scratch}/_staging*")
 
 
+def test_daily_report_from_many_tasks(spark, scratch, monkeypatch):
+    """A large day's report is written by several tasks, and its one file is complete."""
+    rows = [processor_row(rrn=f"{i:012d}", from_acc=f"{i * 7919:020d}") for i in range(1, 3001)]
+    detail = reconcile_all(tables(spark, sctef=rows), flows=["INCOMING EFT"]).detail.repartition(8)
+    parts = []
+
+    def join(spark, folders, header):
+        parts.extend(len(glob.glob(f"{folder.removeprefix('file:')}/part-*")) for folder in folders)
+        return join_folders(spark, folders, header)
+
+    monkeypatch.setattr(R, "join_folders", join)
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20000")
+    try:
+        (name,) = R.export_detail_reports(detail, scratch)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    assert len(parts) == 1 and parts[0] > 2
+    with open(os.path.join(scratch, name), encoding="utf-8", newline="") as f:
+        assert f.read(3) == "\ufeffid"
+        f.seek(3)
+        assert sorted(int(r["id"]) for r in csv.DictReader(f)) == list(range(1, 3001))
+    assert not glob.glob(f"{scratch}/_staging*")
+
+
+def test_emptied_reports_can_be_filled_again(spark, scratch):
+    detail = reconcile_all(tables(spark, sctef=[processor_row()]), flows=["INCOMING EFT"]).detail
+    for rows, count in ((detail, 1), (detail.limit(0), 0), (detail, 1)):
+        R.export_detail_reports(rows, scratch, ["INCOMING EFT"], [D1])
+        R.consolidate_monthly(spark, scratch, ["2025-10"])
+        assert R.read_daily_detail_reports(spark, scratch).count() == R.read_monthly_reports(spark, scratch).count() == count
+
+
 def test_quotes_in_values_follow_the_csv_convention(spark, scratch):
     t = tables(spark, sctef=[processor_row(from_acc='a"b,c')])
     (name,) = R.export_detail_reports(reconcile_all(t, flows=["INCOMING EFT"]).detail, scratch)
